@@ -297,7 +297,21 @@ RECEIPT_FIELDS = [
     "effective_gas_price",
 ]
 
-RECEIPT_COLUMNS = ["tx_hash", *RECEIPT_FIELDS, "is_error", "log_count"]
+RECEIPT_COLUMNS = [
+    "tx_hash",
+    "block_hash",
+    "block_number",
+    "tx_index",
+    "from_address",
+    "to_address",
+    "contract_address",
+    "status",
+    "is_error",
+    "gas_used",
+    "cumulative_gas_used",
+    "effective_gas_price",
+    "log_count",
+]
 
 
 def normalize_receipt_rows(raw: DataFrame) -> DataFrame:
