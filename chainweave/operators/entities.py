@@ -194,32 +194,43 @@ def landed_transactions(raw: DataFrame) -> DataFrame:
     return exploded.select("block_hash", "fetched_at", "block_number", "block_timestamp", *_typed_transaction(F.col("t")))
 
 
-def transactions_table(raw: DataFrame, prefer: str = "landed") -> DataFrame:
-    """One row per transaction hash.
-
-    A transaction in two sibling blocks keeps the copy of the block that landed
-    first (lowest hash on a tie), or with ``prefer="lowest_block"`` the block
-    with the lowest number, then hash.  Within that block, copies merge column
-    by column.  The exploded rows are hash-partitioned on the transaction hash
-    once; both aggregation levels reuse that partitioning.
-    """
-    order = ["landed", "block_hash"] if prefer == "landed" else ["block_number", "block_hash", "landed"]
-    rows = landed_transactions(raw).repartition("tx_hash")
-    per_block = _merge(
+def transactions_per_block(rows: DataFrame) -> DataFrame:
+    """One row per (transaction hash, block hash): copies of one block merged column
+    by column, with ``landed``, the first landing of that block's copy."""
+    return _merge(
         rows,
         ["tx_hash", "block_hash"],
         ["block_number", "block_timestamp", *TX_FIELDS],
         extra=[F.min("fetched_at").alias("landed")],
     )
-    chosen = per_block.groupBy("tx_hash").agg(
-        F.min(F.struct(*order, *[c for c in ["block_hash", "block_number", "block_timestamp"] if c not in order], *TX_FIELDS)).alias("c")
-    )
+
+
+def choose_transaction_copies(per_block: DataFrame, prefer: str = "landed") -> DataFrame:
+    """One row per transaction hash from its per-block copies.
+
+    A transaction in two sibling blocks keeps the copy of the block that landed
+    first (lowest hash on a tie), or with ``prefer="lowest_block"`` the block
+    with the lowest number, then hash.
+    """
+    order = ["landed", "block_hash"] if prefer == "landed" else ["block_number", "block_hash", "landed"]
+    rest = [c for c in ["block_hash", "block_number", "block_timestamp"] if c not in order]
+    chosen = per_block.groupBy("tx_hash").agg(F.min(F.struct(*order, *rest, *TX_FIELDS)).alias("c"))
     return chosen.select(
         "tx_hash",
         *[F.col(f"c.{name}").alias(name) for name in ["block_hash", "block_number", "block_timestamp", *TX_FIELDS]],
     ).withColumn("input_bytes", _hex_bytes(F.col("input")))
 
 
+def transactions_table(raw: DataFrame, prefer: str = "landed") -> DataFrame:
+    """One row per transaction hash (see ``choose_transaction_copies``).
+
+    The exploded rows are hash-partitioned on the transaction hash once; both
+    aggregation levels reuse that partitioning.
+    """
+    rows = landed_transactions(raw).repartition("tx_hash")
+    return choose_transaction_copies(transactions_per_block(rows), prefer)
+
+
 def withdrawals_table(raw: DataFrame) -> DataFrame:
     """One row per (block hash, withdrawal index); amounts are gwei."""
     rows = raw.select(
