@@ -38,6 +38,12 @@ RAW_RECEIPT_FIELDS = (
     f"cumulativeGasUsed STRING, effectiveGasPrice STRING, logs ARRAY<{RAW_LOG}>"
 )
 
+RAW_RECEIPT = (
+    "STRUCT<transactionHash: STRING, transactionIndex: STRING, blockHash: STRING, blockNumber: STRING, "
+    "`from`: STRING, `to`: STRING, contractAddress: STRING, status: STRING, gasUsed: STRING, "
+    f"cumulativeGasUsed: STRING, effectiveGasPrice: STRING, logs: ARRAY<{RAW_LOG}>>"
+)
+
 RAW_ACCOUNT_STATE_FIELDS = "address STRING, blockNumber STRING, balance STRING, transactionCount STRING"
 
 RAW_SIGNED_HEADER = (

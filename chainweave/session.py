@@ -75,3 +75,27 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, name) if "://" not in folder else f"{folder}/{name}"
+
+
+SHIPPED_CONF = "chainweave.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Python code that runs inside tasks (the node fetchers) imports the package
+    there.  Deployments that install the package on every executor need
+    nothing; otherwise the package is zipped on the Spark driver and added with
+    ``addPyFile``, Spark's own way of shipping Python code to executors.
+    """
+    if spark.conf.get(SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="chainweave-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "chainweave"), "zip", root_dir=os.path.dirname(package_dir), base_dir="chainweave"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(SHIPPED_CONF, "true")
