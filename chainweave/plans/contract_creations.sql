@@ -8,7 +8,8 @@ WITH typed_receipts AS (
         lower("from") AS from_address,
         lower("to") AS to_address,
         lower(contractAddress) AS contract_address,
-        CASE WHEN regexp_full_match(status, '0x[0-9a-fA-F]+|[0-9]+') THEN try_cast(status AS BIGINT) END AS status
+        CASE WHEN regexp_full_match(status, '0x[0-9a-fA-F]+|[0-9]+') THEN try_cast(status AS BIGINT) END AS status,
+        CASE WHEN regexp_full_match(gasUsed, '0x[0-9a-fA-F]+|[0-9]+') THEN try_cast(gasUsed AS BIGINT) END AS gas_used
     FROM node_receipts
 ),
 receipts AS (
@@ -21,6 +22,7 @@ receipts AS (
         struct_extract(min({'o': fetched_at, 'v': to_address}) FILTER (WHERE to_address IS NOT NULL), 'v') AS to_address,
         struct_extract(min({'o': fetched_at, 'v': contract_address}) FILTER (WHERE contract_address IS NOT NULL), 'v') AS contract_address,
         struct_extract(min({'o': fetched_at, 'v': status}) FILTER (WHERE status IS NOT NULL), 'v') AS status,
+        struct_extract(min({'o': fetched_at, 'v': gas_used}) FILTER (WHERE gas_used IS NOT NULL), 'v') AS gas_used,
         struct_extract(min({'o': fetched_at, 'l': logs}), 'l') AS logs
     FROM typed_receipts
     GROUP BY tx_hash
