@@ -273,8 +273,11 @@ FINALITY_SECONDS = 300
 def label_finality(blocks: DataFrame, newest_timestamp: int | None) -> DataFrame:
     """UTC time text and whether a block is at least 300 s older than the newest block."""
     dated = blocks.where(F.col("block_timestamp").isNotNull())
+    # date_format renders in the session time zone; shift the instant so the text is UTC in any session.
+    session_zone = blocks.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.to_utc_timestamp(F.timestamp_seconds("block_timestamp"), session_zone)
     return dated.select(
         "block_hash",
-        F.date_format(F.timestamp_seconds("block_timestamp"), "yyyy-MM-dd HH:mm:ss").alias("utc_time"),
+        F.date_format(utc_wall_clock, "yyyy-MM-dd HH:mm:ss").alias("utc_time"),
         (F.lit(newest_timestamp) - F.col("block_timestamp") >= FINALITY_SECONDS).alias("is_final"),
     )
