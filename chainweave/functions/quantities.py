@@ -200,8 +200,9 @@ def hex64_to_decimal_text(h64) -> Column:
         ),
     )
     wide = F.regexp_replace(text, r"^0+(?=[0-9])", "")
+    # The cheap DECIMAL(38,0) path covers values below 10**38; the limb path the rest.
     return F.when(h.isNull(), F.lit(None).cast("string")).when(
-        F.substring(h, 1, 32) == "0" * 32, narrow
+        (F.substring(h, 1, 32) == "0" * 32) & narrow.isNotNull(), narrow
     ).otherwise(wide)
 
 
