@@ -182,10 +182,15 @@ def topic_report(classified: DataFrame, loaded_counts: dict[str, int]) -> DataFr
     )
 
 
+# Timestamps keep their microseconds, so a published record decodes back to the same row.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def publish_messages(tables: dict[str, DataFrame]) -> DataFrame:
     """One message per typed record: topic, lower-cased record key and JSON value."""
     def msgs(df: DataFrame, topic: str, key) -> DataFrame:
-        return df.select(F.lit(topic).alias("topic"), key.alias("record_key"), F.to_json(F.struct(*df.columns)).alias("value"))
+        value = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
+        return df.select(F.lit(topic).alias("topic"), key.alias("record_key"), value.alias("value"))
 
     parts = [
         msgs(tables["blocks"], schemas.TOPIC_BLOCK, F.col("block_hash")),
