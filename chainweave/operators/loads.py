@@ -8,6 +8,8 @@ twice therefore appends nothing the second time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     writer.save(path)
 
 
+def write_tables(tables: dict[str, DataFrame], mode: str = "overwrite", max_parallel: int = 8) -> None:
+    """Write several independent tables (path -> frame) as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from separate threads lets the
+    scheduler run their stages side by side instead of one after another.
+    """
+    if len(tables) <= 1:
+        for path, df in tables.items():
+            write_table(df, path, mode=mode)
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        futures = [pool.submit(write_table, df, path, mode) for path, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def create_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table whose rows are marked as existing."""
     write_table(df.withColumn("origin", F.lit(ORIGIN_EXISTING)), path)

@@ -91,27 +91,32 @@ def topic_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def earliest_per_key(classified: DataFrame, topic: str) -> DataFrame:
-    """The lowest-``ingest_ts`` valid message of each key of one topic."""
-    rows = classified.where(F.col("valid") & (F.col("topic") == topic) & F.col("entity_key").isNotNull())
-    first = rows.groupBy("entity_key").agg(
+def earliest_messages(classified: DataFrame) -> DataFrame:
+    """The lowest-``ingest_ts`` valid message of every (topic, key): one shuffle for all topics."""
+    rows = classified.where(F.col("valid") & F.col("entity_key").isNotNull())
+    first = rows.groupBy("topic", "entity_key").agg(
         F.min(F.struct("ingest_ts", "kafka_partition", "kafka_offset", "value")).alias("m")
     )
     return first.select(
-        "entity_key", F.col("m.ingest_ts").alias("fetched_at"), F.col("m.value").alias("value")
+        "topic", "entity_key", F.col("m.ingest_ts").alias("fetched_at"), F.col("m.value").alias("value")
     )
 
 
+def earliest_per_key(firsts: DataFrame, topic: str) -> DataFrame:
+    """One topic's part of ``earliest_messages``."""
+    return firsts.where(F.col("topic") == topic).select("entity_key", "fetched_at", "value")
+
+
 def _decoded(df: DataFrame, schema: str) -> DataFrame:
     return df.select("fetched_at", F.from_json("value", schema).alias("p")).select("p.*", "fetched_at")
 
 
-def decode_blocks(classified: DataFrame) -> DataFrame:
-    return E.blocks_table(_decoded(earliest_per_key(classified, schemas.TOPIC_BLOCK), schemas.RAW_BLOCK_MESSAGE))
+def decode_blocks(firsts: DataFrame) -> DataFrame:
+    return E.blocks_table(_decoded(earliest_per_key(firsts, schemas.TOPIC_BLOCK), schemas.RAW_BLOCK_MESSAGE))
 
 
-def decode_transactions(classified: DataFrame) -> DataFrame:
-    raw = earliest_per_key(classified, schemas.TOPIC_TRANSACTION).select(
+def decode_transactions(firsts: DataFrame) -> DataFrame:
+    raw = earliest_per_key(firsts, schemas.TOPIC_TRANSACTION).select(
         "fetched_at", F.from_json("value", schemas.RAW_TRANSACTION).alias("t")
     )
     t = F.col("t")
@@ -124,18 +129,18 @@ def decode_transactions(classified: DataFrame) -> DataFrame:
     return typed.select(*E.TRANSACTION_COLUMNS[:-1], E._hex_bytes(F.col("input")).alias("input_bytes"))
 
 
-def decode_receipts(classified: DataFrame) -> DataFrame:
+def decode_receipts(firsts: DataFrame) -> DataFrame:
     """Receipts with their nested logs (see ``entities.merged_receipts``)."""
-    return E.merged_receipts(_decoded(earliest_per_key(classified, schemas.TOPIC_RECEIPT), schemas.RAW_RECEIPT_MESSAGE))
+    return E.merged_receipts(_decoded(earliest_per_key(firsts, schemas.TOPIC_RECEIPT), schemas.RAW_RECEIPT_MESSAGE))
 
 
-def decode_account_states(classified: DataFrame) -> DataFrame:
-    raw = _decoded(earliest_per_key(classified, schemas.TOPIC_ADDRESS), schemas.RAW_ACCOUNT_STATE_MESSAGE)
+def decode_account_states(firsts: DataFrame) -> DataFrame:
+    raw = _decoded(earliest_per_key(firsts, schemas.TOPIC_ADDRESS), schemas.RAW_ACCOUNT_STATE_MESSAGE)
     return E.account_states_table(raw)
 
 
-def decode_blobs(classified: DataFrame) -> DataFrame:
-    raw = earliest_per_key(classified, schemas.TOPIC_BLOB).select(
+def decode_blobs(firsts: DataFrame) -> DataFrame:
+    raw = earliest_per_key(firsts, schemas.TOPIC_BLOB).select(
         "fetched_at", F.from_json("value", schemas.RAW_BLOB_MESSAGE).alias("b")
     )
     as_response = raw.select(
@@ -157,16 +162,22 @@ ENTITY_TABLES = {
 }
 
 
-def decode_all(classified: DataFrame) -> dict[str, DataFrame]:
-    """The entity tables one message log loads, plus logs and rejects."""
-    receipts = decode_receipts(classified)
+def decode_all(classified: DataFrame, firsts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The entity tables one message log loads, plus logs and rejects.
+
+    ``firsts`` is ``earliest_messages(classified)``; callers that write all the
+    tables pass it persisted so the deduplication shuffle runs once.
+    """
+    if firsts is None:
+        firsts = earliest_messages(classified)
+    receipts = decode_receipts(firsts)
     return {
-        "blocks": decode_blocks(classified),
-        "transactions": decode_transactions(classified),
+        "blocks": decode_blocks(firsts),
+        "transactions": decode_transactions(firsts),
         "receipts": E.receipts_table(receipts),
         "logs": E.logs_table(receipts),
-        "account_states": decode_account_states(classified),
-        "blobs": decode_blobs(classified),
+        "account_states": decode_account_states(firsts),
+        "blobs": decode_blobs(firsts),
         "rejects": message_rejects(classified),
     }
 

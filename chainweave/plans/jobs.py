@@ -36,15 +36,25 @@ INGEST_BLOCK_COLUMNS = [
 ]
 
 
+def _write_all_and_read(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables concurrently and read each back."""
+    paths = {name: table_path(folder, name) for name in tables}
+    Ld.write_tables({paths[name]: df for name, df in tables.items()})
+    return {name: spark.read.parquet(paths[name]) for name in tables}
+
+
 def ingest_blocks(spark: SparkSession, raw_blocks: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the typed blocks, transactions, withdrawals and rejects tables of landed blocks."""
-    out = {
-        "blocks": _write_and_read(spark, E.blocks_table(raw_blocks), folder, "blocks"),
-        "transactions": _write_and_read(spark, E.transactions_table(raw_blocks), folder, "transactions"),
-        "withdrawals": _write_and_read(spark, E.withdrawals_table(raw_blocks), folder, "withdrawals"),
-        "rejects": _write_and_read(spark, E.block_rejects(raw_blocks), folder, "rejects"),
-    }
-    return out
+    return _write_all_and_read(
+        spark,
+        {
+            "blocks": E.blocks_table(raw_blocks),
+            "transactions": E.transactions_table(raw_blocks),
+            "withdrawals": E.withdrawals_table(raw_blocks),
+            "rejects": E.block_rejects(raw_blocks),
+        },
+        folder,
+    )
 
 
 def ingest_node_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +64,11 @@ def ingest_node_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_receipts(spark: SparkSession, raw_receipts: DataFrame, folder: str) -> dict[str, DataFrame]:
     merged = E.merged_receipts(raw_receipts)
-    return {
-        "receipts": _write_and_read(spark, E.receipts_table(merged), folder, "receipts"),
-        "logs": _write_and_read(spark, E.logs_table(merged), folder, "logs"),
-        "rejects": _write_and_read(spark, E.receipt_rejects(raw_receipts), folder, "rejects"),
-    }
+    return _write_all_and_read(
+        spark,
+        {"receipts": E.receipts_table(merged), "logs": E.logs_table(merged), "rejects": E.receipt_rejects(raw_receipts)},
+        folder,
+    )
 
 
 def ingest_node_receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,11 +521,12 @@ def route_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_topic_log(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
     """Load the whole message log into the entity tables under ``folder``, replacing them."""
     classified = Tp.classify_messages(messages)
-    tables = Tp.decode_all(classified)
-    counts = {}
-    for name, df in tables.items():
-        counts[name] = _write_and_read(spark, df, folder, name).count()
-    loaded = {topic: counts[table] for topic, table in Tp.ENTITY_TABLES.items()}
+    firsts = Tp.earliest_messages(classified).persist()
+    try:
+        written = _write_all_and_read(spark, Tp.decode_all(classified, firsts), folder)
+    finally:
+        firsts.unpersist()
+    loaded = {topic: written[table].count() for topic, table in Tp.ENTITY_TABLES.items()}
     return Tp.topic_report(classified, loaded)
 
 

@@ -32,7 +32,8 @@ FETCH_SCHEMA = "key STRING, request_key STRING, response STRING, error STRING, f
 
 
 def _utc_now():
-    return pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    """Landing time as a zone-aware instant, so any session time zone reads it right."""
+    return pd.Timestamp(dt.datetime.now(dt.timezone.utc))
 
 
 def _rpc_fetcher(options: dict, method: str, params_of, batch_size: int):

@@ -53,8 +53,7 @@ def block_writers(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 
 
 def run_block_streams(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    for writer in block_writers(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger):
-        run_available(writer)
+    run_available(*block_writers(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
 
 
 def current_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,8 +76,7 @@ def blob_writers(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
 
 
 def run_blob_streams(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    for writer in blob_writers(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger):
-        run_available(writer)
+    run_available(*blob_writers(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
 
 
 def current_blobs(spark: SparkSession, out_dir: str) -> DataFrame:

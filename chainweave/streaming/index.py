@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from chainweave import schemas
 from chainweave.operators import topics as Tp
+from chainweave.operators.loads import write_tables
 from chainweave.streaming.common import (
+    batch_path,
     earlier_batches,
     landing_stream,
     read_batches,
     run_available,
-    write_batch,
 )
 
 ENTITY_KEYS = {
@@ -40,21 +41,25 @@ def load_message_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Load one micro-batch of messages into the tables under ``out_dir``."""
     spark = batch.sparkSession
     classified = Tp.classify_messages(batch).persist()
+    firsts = Tp.earliest_messages(classified).persist()
     try:
-        tables = Tp.decode_all(classified)
-        for name, df in tables.items():
+        firsts.count()
+        writes = {}
+        for name, df in Tp.decode_all(classified, firsts).items():
             keys = ENTITY_KEYS.get(name)
             if keys:
                 prior = earlier_batches(spark, out_dir, name, batch_id)
                 if prior is not None:
                     df = df.join(prior.select(*keys), keys, "left_anti")
-            write_batch(df, out_dir, name, batch_id)
+            writes[batch_path(out_dir, name, batch_id)] = df
         counts = classified.groupBy("topic").agg(
             F.count(F.lit(1)).alias("messages"),
             F.sum((~F.col("valid")).cast("bigint")).alias("rejected"),
         )
-        write_batch(counts, out_dir, COUNTS_TABLE, batch_id)
+        writes[batch_path(out_dir, COUNTS_TABLE, batch_id)] = counts
+        write_tables(writes)
     finally:
+        firsts.unpersist()
         classified.unpersist()
 
 
