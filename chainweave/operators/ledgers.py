@@ -267,3 +267,36 @@ def completeness_report(
         F.coalesce("incomplete", F.lit(0)).cast("bigint").alias("incomplete"),
         F.coalesce("retries_remaining", F.lit(0)).cast("bigint").alias("retries_remaining"),
     )
+
+
+def sibling_blocks(blocks: DataFrame, landed_transactions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Block numbers that landed under more than one hash (a reorganization seen while loading).
+
+    Per such number: the sibling hashes in order, how many transactions were
+    landed under two or more of them, and the hash the block ledger keeps.  The
+    sibling lists are grouped per number, so each group holds a handful of hashes.
+    """
+    numbered = blocks.where(F.col("block_number").isNotNull()).select("block_hash", "block_number")
+    siblings = numbered.groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("sibling_count"), F.sort_array(F.collect_list("block_hash")).alias("block_hashes")
+    ).where(F.col("sibling_count") > 1)
+    placements = landed_transactions.select("tx_hash", "block_hash").where(F.col("tx_hash").isNotNull()).distinct()
+    shared = (
+        placements.join(numbered, "block_hash")
+        .groupBy("block_number", "tx_hash")
+        .agg(F.count(F.lit(1)).alias("homes"))
+        .where(F.col("homes") > 1)
+        .groupBy("block_number")
+        .agg(F.count(F.lit(1)).alias("shared_transactions"))
+    )
+    return (
+        siblings.join(shared, "block_number", "left")
+        .join(ledger.select("block_number", F.col("block_hash").alias("kept_hash")), "block_number", "left")
+        .select(
+            "block_number",
+            F.col("sibling_count").cast("bigint").alias("sibling_count"),
+            "block_hashes",
+            F.coalesce("shared_transactions", F.lit(0)).cast("bigint").alias("shared_transactions"),
+            "kept_hash",
+        )
+    )

@@ -153,6 +153,48 @@ def value_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def address_daily_activity(transactions: DataFrame) -> DataFrame:
+    """Per address and UTC day: transactions sent and received and the exact wei moved.
+
+    The day comes from the block time by integer arithmetic, so it does not
+    depend on the session time zone.  Sums are kept in two exact parts (see
+    ``quantities.wei_parts_text``); values too large for DECIMAL(38,0) are
+    counted in ``too_large`` instead of summed.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("block_timestamp") / 86400).cast("int"))
+    sides = [
+        F.struct(F.col("from_address").alias("address"), F.lit(-1).alias("sign"), "value", "value_hex", day.alias("day")),
+        F.struct(F.col("to_address").alias("address"), F.lit(1).alias("sign"), "value", "value_hex", day.alias("day")),
+    ]
+    rows = transactions.select(F.inline(F.array(*sides))).where(F.col("address").isNotNull()).select(
+        "address",
+        "day",
+        "sign",
+        q.wei_high("value").alias("hi"),
+        q.wei_low("value").alias("lo"),
+        (F.col("value").isNull() & F.col("value_hex").isNotNull()).cast("bigint").alias("too_large"),
+    )
+    is_sent, is_received = F.col("sign") < 0, F.col("sign") > 0
+    sums = rows.groupBy("address", "day").agg(
+        F.sum(is_sent.cast("bigint")).alias("sent_count"),
+        F.sum(is_received.cast("bigint")).alias("received_count"),
+        F.coalesce(F.sum(F.when(is_sent, F.col("hi"))), F.lit(0)).alias("sent_hi"),
+        F.coalesce(F.sum(F.when(is_sent, F.col("lo"))), F.lit(0)).alias("sent_lo"),
+        F.coalesce(F.sum(F.when(is_received, F.col("hi"))), F.lit(0)).alias("received_hi"),
+        F.coalesce(F.sum(F.when(is_received, F.col("lo"))), F.lit(0)).alias("received_lo"),
+        F.sum("too_large").alias("too_large"),
+    )
+    return sums.select(
+        "address",
+        "day",
+        F.col("sent_count").cast("bigint").alias("sent_count"),
+        F.col("received_count").cast("bigint").alias("received_count"),
+        q.wei_parts_text("sent_hi", "sent_lo").alias("sent_wei"),
+        q.wei_parts_text("received_hi", "received_lo").alias("received_wei"),
+        F.col("too_large").cast("bigint").alias("too_large"),
+    )
+
+
 def watched_words(probes: DataFrame) -> DataFrame:
     """Probes that are addresses, as the 32-byte topic word that names them."""
     key = ids.probe_key("probe")

@@ -425,6 +425,12 @@ def replay_blob_retries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def sibling_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = Chain(spark, data_dir)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
+    return Lg.sibling_blocks(chain.blocks, E.landed_transactions(chain.landed.blocks()), ledger)
+
+
 def completeness_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
@@ -603,6 +609,10 @@ def value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.value_totals(Chain(spark, data_dir).transactions)
 
 
+def address_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.address_daily_activity(Chain(spark, data_dir).transactions)
+
+
 def logs_for_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     return R.logs_for_addresses(chain.landed.probes(), chain.logs)
