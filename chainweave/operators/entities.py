@@ -224,11 +224,11 @@ def choose_transaction_copies(per_block: DataFrame, prefer: str = "landed") -> D
 def transactions_table(raw: DataFrame, prefer: str = "landed") -> DataFrame:
     """One row per transaction hash (see ``choose_transaction_copies``).
 
-    The exploded rows are hash-partitioned on the transaction hash once; both
-    aggregation levels reuse that partitioning.
+    Both merge levels are aggregations with a map-side partial step, so a
+    transaction landed very many times costs one row per task before the
+    shuffle, however many copies of it there are.
     """
-    rows = landed_transactions(raw).repartition("tx_hash")
-    return choose_transaction_copies(transactions_per_block(rows), prefer)
+    return choose_transaction_copies(transactions_per_block(landed_transactions(raw)), prefer)
 
 
 def withdrawals_table(raw: DataFrame) -> DataFrame:
