@@ -162,14 +162,11 @@ ENTITY_TABLES = {
 }
 
 
-def decode_all(classified: DataFrame, firsts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The entity tables one message log loads, plus logs and rejects.
+def decode_entities(firsts: DataFrame) -> dict[str, DataFrame]:
+    """The entity tables of messages already unique per (topic, key).
 
-    ``firsts`` is ``earliest_messages(classified)``; callers that write all the
-    tables pass it persisted so the deduplication shuffle runs once.
+    ``firsts`` has ``topic, entity_key, fetched_at, value`` (see ``earliest_messages``).
     """
-    if firsts is None:
-        firsts = earliest_messages(classified)
     receipts = decode_receipts(firsts)
     return {
         "blocks": decode_blocks(firsts),
@@ -178,10 +175,20 @@ def decode_all(classified: DataFrame, firsts: DataFrame | None = None) -> dict[s
         "logs": E.logs_table(receipts),
         "account_states": decode_account_states(firsts),
         "blobs": decode_blobs(firsts),
-        "rejects": message_rejects(classified),
     }
 
 
+def decode_all(classified: DataFrame, firsts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The entity tables one message log loads, plus logs and rejects.
+
+    ``firsts`` is ``earliest_messages(classified)``; callers that write all the
+    tables pass it persisted so the deduplication shuffle runs once.
+    """
+    if firsts is None:
+        firsts = earliest_messages(classified)
+    return {**decode_entities(firsts), "rejects": message_rejects(classified)}
+
+
 def topic_report(classified: DataFrame, loaded_counts: dict[str, int]) -> DataFrame:
     """Per topic seen: messages read, rejected, and distinct keys loaded."""
     counts = classified.groupBy("topic").agg(

@@ -8,9 +8,10 @@ raw schema and keeps its tables current:
   are checkpointed streaming aggregations in update mode; every micro-batch
   writes the keys it changed to ``<table>/batch_id=N`` and the current table is
   the newest version of each key (``current_rows``);
-* the message-log loader is a ``foreachBatch`` sink that anti-joins each batch
-  against the rows of earlier batches only, so a replayed batch rewrites its
-  own folder instead of erasing its own rows.
+* the message-log loader drops keys it has loaded before with a stateful
+  ``dropDuplicates`` (the seen keys live in the state store), then decodes
+  each batch in a ``foreachBatch`` sink; a replayed batch restores the state
+  before it and rewrites its own folders instead of erasing its own rows.
 
 No job watermarks on block time: backfilled blocks land long after newer ones
 and must never be dropped, so state is kept for every key (use the RocksDB

@@ -1,11 +1,20 @@
 """Continuous load of the message log into the entity tables.
 
-Each micro-batch is routed and decoded exactly like the batch loader
-(``plans.jobs.index_topic_log``).  Within a batch a redelivered key loads once
-(lowest ``ingest_ts``); across batches a key already loaded by an earlier batch
-is skipped by an anti-join against the earlier batches' folders.  Every table
-write overwrites the folder of its own batch id, so a batch that is replayed
-after a failure rewrites the same rows and never deletes them.
+Two streaming queries share the landing folder:
+
+* the **load** query keeps accepted messages with a key and drops every
+  (topic, key) it has seen before with ``dropDuplicates``.  The seen keys live
+  in the checkpointed state store, so a batch costs work in proportion to
+  its own size, never to the history loaded so far.  Each batch decodes its
+  messages exactly like the batch loader (``plans.jobs.index_topic_log``) and
+  writes the entity tables to its own ``batch_id=N`` folders;
+* the **count** query writes, per batch, the messages read and rejected per
+  topic and the rejected messages themselves.
+
+A batch replayed after a failure restores the state of the batch before it
+and overwrites its own folders, so it neither loses nor duplicates rows.
+Redelivered copies of a message carry the same payload, so which copy of a
+key is kept only changes the landing time stored with the row.
 """
 
 from __future__ import annotations
@@ -18,63 +27,58 @@ from pyspark.sql import functions as F
 from chainweave import schemas
 from chainweave.operators import topics as Tp
 from chainweave.operators.loads import write_tables
-from chainweave.streaming.common import (
-    batch_path,
-    earlier_batches,
-    landing_stream,
-    read_batches,
-    run_available,
-)
-
-ENTITY_KEYS = {
-    "blocks": ["block_hash"],
-    "transactions": ["tx_hash"],
-    "receipts": ["tx_hash"],
-    "logs": ["block_hash", "log_index"],
-    "account_states": ["address", "block_number"],
-    "blobs": ["slot", "blob_index"],
-}
+from chainweave.streaming.common import batch_path, landing_stream, read_batches, run_available
+
 COUNTS_TABLE = "topic_counts"
+REJECTS_TABLE = "rejects"
+
+
+def load_keyed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Decode one batch of messages, unique per (topic, key), into the entity tables."""
+    firsts = batch.select("topic", "entity_key", F.col("ingest_ts").alias("fetched_at"), "value")
+    write_tables({batch_path(out_dir, name, batch_id): df for name, df in Tp.decode_entities(firsts).items()})
 
 
-def load_message_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Load one micro-batch of messages into the tables under ``out_dir``."""
-    spark = batch.sparkSession
+def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Per-topic message and reject counts of one batch, and its rejected messages."""
     classified = Tp.classify_messages(batch).persist()
-    firsts = Tp.earliest_messages(classified).persist()
     try:
-        firsts.count()
-        writes = {}
-        for name, df in Tp.decode_all(classified, firsts).items():
-            keys = ENTITY_KEYS.get(name)
-            if keys:
-                prior = earlier_batches(spark, out_dir, name, batch_id)
-                if prior is not None:
-                    df = df.join(prior.select(*keys), keys, "left_anti")
-            writes[batch_path(out_dir, name, batch_id)] = df
         counts = classified.groupBy("topic").agg(
             F.count(F.lit(1)).alias("messages"),
             F.sum((~F.col("valid")).cast("bigint")).alias("rejected"),
         )
-        writes[batch_path(out_dir, COUNTS_TABLE, batch_id)] = counts
-        write_tables(writes)
+        write_tables({
+            batch_path(out_dir, COUNTS_TABLE, batch_id): counts,
+            batch_path(out_dir, REJECTS_TABLE, batch_id): Tp.message_rejects(classified),
+        })
     finally:
-        firsts.unpersist()
         classified.unpersist()
 
 
-def index_writer(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
-    """The stream writer of the loader; start it with ``run_available`` or a trigger."""
+def index_writers(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
+    """The load and count stream writers; start them with ``run_available`` or a trigger."""
     messages = landing_stream(spark, landing_dir, schemas.TOPIC_MESSAGES, max_files_per_trigger)
-    return (
-        messages.writeStream.foreachBatch(lambda df, batch_id: load_message_batch(df, batch_id, out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName("stream_index")
+    keyed = (
+        Tp.classify_messages(messages)
+        .where(F.col("valid") & F.col("entity_key").isNotNull())
+        .dropDuplicates(["topic", "entity_key"])
+    )
+    ckpt = checkpoint_dir.rstrip("/")
+    loads = (
+        keyed.writeStream.foreachBatch(lambda df, batch_id: load_keyed_batch(df, batch_id, out_dir))
+        .option("checkpointLocation", f"{ckpt}/loads")
+        .queryName("stream_index_loads")
+    )
+    counts = (
+        messages.writeStream.foreachBatch(lambda df, batch_id: count_batch(df, batch_id, out_dir))
+        .option("checkpointLocation", f"{ckpt}/counts")
+        .queryName("stream_index_counts")
     )
+    return [loads, counts]
 
 
 def run_index_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    run_available(index_writer(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
+    run_available(*index_writers(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
 
 
 def index_report(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chainweave.operators import addresses as A
+from chainweave.operators import topics as Tp
 from chainweave.operators.common import midpoint_timestamp
 from chainweave.plans import jobs
 from chainweave.sources.landed import read_landed
@@ -66,14 +67,27 @@ def test_stream_index_equals_batch_load(spark, sf_small):
     assert _rows(SI.index_report(spark, out)) == _rows(jobs.index_topic_log_job(spark, sf_small))
     loaded = SI.loaded_table(spark, out, "receipts")
     assert loaded.count() == loaded.select("tx_hash").distinct().count()
+    batch_dir = os.path.join(tempfile.mkdtemp(prefix="batch-index-"), "tables")
+    jobs.index_topic_log(spark, read_landed(spark, sf_small, "topic_messages"), batch_dir)
+    for table in ("receipts", "logs", "account_states", "transactions"):
+        streamed = SI.loaded_table(spark, out, table)
+        batch = spark.read.parquet(os.path.join(batch_dir, table)).select(*streamed.columns)
+        assert _rows(streamed) == _rows(batch), table
 
 
 def test_stream_index_replayed_batch_keeps_its_rows(spark, sf_small, scratch):
     messages = read_landed(spark, sf_small, "topic_messages")
+    keyed = (
+        Tp.classify_messages(messages)
+        .where("valid AND entity_key IS NOT NULL")
+        .dropDuplicates(["topic", "entity_key"])
+    )
     out = tempfile.mkdtemp(prefix="replay-", dir=scratch)
-    SI.load_message_batch(messages, 0, out)
+    SI.load_keyed_batch(keyed, 0, out)
+    SI.count_batch(messages, 0, out)
     before = SI.index_report(spark, out).collect()
-    SI.load_message_batch(messages, 0, out)
+    SI.load_keyed_batch(keyed, 0, out)
+    SI.count_batch(messages, 0, out)
     assert sorted(map(tuple, SI.index_report(spark, out).collect())) == sorted(map(tuple, before))
 
 
