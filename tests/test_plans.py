@@ -9,7 +9,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from chainweave.operators import addresses as A
 from chainweave.operators import ledgers as Lg
+from chainweave.operators import reports as R
 from chainweave.plans import jobs
 from chainweave.plans.chain import Chain
 
@@ -66,3 +68,24 @@ def test_patch_recomputes_only_retried_blocks(spark, sf_mid):
             assert row["patched"] and [row[c] for c in cols] == [r[c] for c in cols]
         else:
             assert not row["patched"] and row["processed"] is False
+
+
+HOT_KEY_FRAMES = {
+    "address_state": lambda c: c.addresses,
+    "value_totals": lambda c: R.value_totals(c.transactions),
+    "touched_addresses": lambda c: A.touched_addresses(c.merged_receipts),
+    "first_seen_addresses": lambda c: A.first_seen_addresses(c.observations, c.creations),
+    "transactions": lambda c: c.transactions,
+}
+
+
+@pytest.mark.parametrize("name", sorted(HOT_KEY_FRAMES))
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small, name):
+    # A key holding a third of all rows must meet a partial aggregate on the map side.
+    plan = _plan(HOT_KEY_FRAMES[name](Chain(spark, sf_small)))
+    assert "partial_" in plan, plan[:2000]
+
+
+def test_top_receipts_per_sender_are_limited_before_the_shuffle(spark, sf_small):
+    plan = _plan(jobs.receipts_by_sender_job(spark, sf_small))
+    assert plan.count("WindowGroupLimit") >= 2, plan[:2000]
