@@ -94,7 +94,12 @@ def current_slot_sync(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def message_fold_input(messages: DataFrame) -> DataFrame:
     """Address observations carried by accepted Transaction, Receipt and Address
-    messages, in the shape ``addresses.fold_addresses`` takes."""
+    messages, in the shape ``addresses.fold_addresses`` takes.
+
+    Redelivered copies carry the same payload, and the fold (maximum, logical
+    or, newest state) gives the same row however often a copy repeats, so the
+    stream needs no separate deduplication state.
+    """
     accepted = Tp.classify_messages(messages).where("valid")
     tx = F.from_json("value", schemas.RAW_TRANSACTION)
     transactions = accepted.where(F.col("topic") == schemas.TOPIC_TRANSACTION).select(tx.alias("t")).select(
