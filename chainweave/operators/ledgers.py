@@ -248,11 +248,8 @@ def completeness_report(
     )
 
     def by_bucket(df: DataFrame, column: str, name: str) -> DataFrame:
-        return (
-            df.where(F.col(column).between(lo, hi))
-            .groupBy(F.floor(F.col(column) / bucket_blocks).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias(name))
-        )
+        # Rows count in their bucket; the left joins below keep only the buckets of the range.
+        return df.groupBy(F.floor(F.col(column) / bucket_blocks).alias("bucket")).agg(F.count(F.lit(1)).alias(name))
 
     present = by_bucket(blocks.select("block_number").distinct(), "block_number", "blocks_present")
     incomplete = by_bucket(ledger.where(~F.col("processed")), "block_number", "incomplete")

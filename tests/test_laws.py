@@ -69,3 +69,15 @@ def test_gap_ranges_expand_to_missing_numbers(spark, sf_mid):
     present = {r["block_number"] for r in blocks.select("block_number").collect() if r["block_number"] is not None}
     assert expanded == set(range(min(present), max(present) + 1)) - present
     assert all(g["gap_size"] == g["gap_end"] - g["gap_start"] + 1 for g in gaps)
+
+
+def test_completeness_counts_retries_by_bucket(spark):
+    # Made up for the test: three loaded blocks in one bucket and retries in and out of its buckets.
+    blocks = spark.createDataFrame([("0xa", 1005), ("0xb", 1007), ("0xc", 1010)], "block_hash STRING, block_number BIGINT")
+    ledger = spark.createDataFrame([(1005, True), (1007, False), (1010, True)], "block_number BIGINT, processed BOOLEAN")
+    replayed = spark.createDataFrame(
+        [("block", 1001, True), ("receipt", 1009, True), ("receipt", 1008, False), ("blob", 1003, True), ("block", 2500, True)],
+        "data_type STRING, block_or_slot BIGINT, remaining BOOLEAN",
+    )
+    rows = [tuple(r) for r in Lg.completeness_report(blocks, ledger, replayed).collect()]
+    assert rows == [(1, 3, 3, 1, 2)]
