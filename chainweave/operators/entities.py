@@ -91,9 +91,10 @@ def normalize_blocks(raw: DataFrame) -> DataFrame:
     cols += [ids.lower_id(r).alias(t) for r, t in BLOCK_IDENTIFIERS.items()]
     cols += [
         F.transform("uncles", F.lower).alias("uncles"),
-        _size0(F.col("transactions")).alias("tx_count"),
+        # Counting one leaf field lets the scan skip the rest of the nested lists.
+        _size0(F.col("transactions.hash")).alias("tx_count"),
         _size0(F.col("uncles")).alias("uncle_count"),
-        _size0(F.col("withdrawals")).alias("withdrawal_count"),
+        _size0(F.col("withdrawals.index")).alias("withdrawal_count"),
     ]
     return raw.select(*cols)
 
@@ -276,16 +277,17 @@ def block_rejects(raw: DataFrame) -> DataFrame:
     header_dec.update({r: q.quantity_decimal20(r) for r in BLOCK_DECIMALS})
     headers = _rejects_of(raw, "block", header_raw, header_dec)
 
-    txs = raw.select(F.explode("transactions").alias("t"))
     tx_big = ["transactionIndex", "nonce", "gas"]
     tx_d20 = ["gasPrice", "maxFeePerGas", "maxPriorityFeePerGas"]
+    # Zipping only the quantity fields keeps inputs and signatures out of the scan.
+    txs = raw.select(F.explode(F.arrays_zip(*[F.col(f"transactions.{c}") for c in [*tx_big, *tx_d20, "value"]])).alias("t"))
     tx_raw = {c: F.col(f"t.{c}") for c in [*tx_big, *tx_d20, "value"]}
     tx_dec = {c: q.quantity_bigint(F.col(f"t.{c}")) for c in tx_big}
     tx_dec.update({c: q.quantity_decimal20(F.col(f"t.{c}")) for c in tx_d20})
     tx_dec["value"] = q.quantity_hex64(F.col("t.value"))
     transactions = _rejects_of(txs, "transaction", tx_raw, tx_dec)
 
-    ws = raw.select(F.explode("withdrawals").alias("w"))
+    ws = raw.select(F.explode(F.arrays_zip(*[F.col(f"withdrawals.{c}") for c in ["index", "validatorIndex", "amount"]])).alias("w"))
     w_raw = {c: F.col(f"w.{c}") for c in ["index", "validatorIndex", "amount"]}
     w_dec = {c: q.quantity_bigint(F.col(f"w.{c}")) for c in ["index", "validatorIndex"]}
     w_dec["amount"] = q.quantity_decimal20(F.col("w.amount"))
@@ -347,7 +349,9 @@ def normalize_receipt_rows(raw: DataFrame) -> DataFrame:
 def merged_receipts(raw: DataFrame) -> DataFrame:
     """One row per transaction hash with the logs of its earliest landed copy."""
     typed = normalize_receipt_rows(raw)
-    earliest = F.min(F.struct("fetched_at", "logs")).alias("earliest")
+    # Ties in landing time go to the lower emitter list first, so a merge over
+    # logs cut down to their emitters (``receipt_parties``) picks the same emitters.
+    earliest = F.min(F.struct("fetched_at", F.col("logs.address").alias("emitters"), "logs")).alias("earliest")
     merged = _merge(typed, ["tx_hash"], RECEIPT_FIELDS, extra=[earliest])
     return merged.select(
         "tx_hash",
@@ -358,6 +362,15 @@ def merged_receipts(raw: DataFrame) -> DataFrame:
     )
 
 
+def receipt_parties(raw: DataFrame) -> DataFrame:
+    """Landed receipts with each log cut down to its emitter address.
+
+    Jobs that only need who a receipt touched merge these instead of the full
+    receipts, so the scan never reads log topics or data.
+    """
+    return raw.withColumn("logs", F.arrays_zip(F.col("logs.address")))
+
+
 def receipts_table(merged: DataFrame) -> DataFrame:
     return merged.select(*RECEIPT_COLUMNS)
 
@@ -544,7 +557,7 @@ def blobs_table(raw: DataFrame) -> DataFrame:
 def requested_slots(raw: DataFrame) -> DataFrame:
     """One row per requested slot with the largest blob count any copy listed."""
     return raw.groupBy(q.quantity_bigint("slot").alias("slot")).agg(
-        F.max(_size0(F.col("data"))).alias("blob_count")
+        F.max(_size0(F.col("data.index"))).alias("blob_count")
     )
 
 

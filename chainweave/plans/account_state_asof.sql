@@ -23,7 +23,7 @@ receipts AS (
         struct_extract(min({'o': fetched_at, 'v': contract_address}) FILTER (WHERE contract_address IS NOT NULL), 'v') AS contract_address,
         struct_extract(min({'o': fetched_at, 'v': status}) FILTER (WHERE status IS NOT NULL), 'v') AS status,
         struct_extract(min({'o': fetched_at, 'v': gas_used}) FILTER (WHERE gas_used IS NOT NULL), 'v') AS gas_used,
-        struct_extract(min({'o': fetched_at, 'l': logs}), 'l') AS logs
+        struct_extract(min({'o': fetched_at, 'e': list_transform(logs, lambda x: x.address), 'l': logs}), 'l') AS logs
     FROM typed_receipts
     GROUP BY tx_hash
 ), typed_states AS (

@@ -37,6 +37,11 @@ class Chain:
     def merged_receipts(self) -> DataFrame:
         return E.merged_receipts(self.landed.receipts())
 
+    @cached_property
+    def merged_receipt_parties(self) -> DataFrame:
+        """Merged receipts whose logs carry only the emitter address."""
+        return E.merged_receipts(E.receipt_parties(self.landed.receipts()))
+
     @cached_property
     def receipts(self) -> DataFrame:
         return E.receipts_table(self.merged_receipts)

@@ -188,7 +188,7 @@ def address_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def touched_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.touched_addresses(Chain(spark, data_dir).merged_receipts)
+    return A.touched_addresses(Chain(spark, data_dir).merged_receipt_parties)
 
 
 def address_last_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def address_update_if_newer_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def account_state_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return A.account_state_asof(A.touched_addresses(chain.merged_receipts), chain.account_states)
+    return A.account_state_asof(A.touched_addresses(chain.merged_receipt_parties), chain.account_states)
 
 
 def first_seen_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:

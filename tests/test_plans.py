@@ -89,3 +89,13 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small, name):
 def test_top_receipts_per_sender_are_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.receipts_by_sender_job(spark, sf_small))
     assert plan.count("WindowGroupLimit") >= 2, plan[:2000]
+
+
+def test_scans_read_only_the_nested_fields_they_need(spark, sf_small):
+    chain = Chain(spark, sf_small)
+    touched = _plan(jobs.touched_addresses_job(spark, sf_small))
+    assert "logs:array<struct<address:string>>" in touched and "topics" not in touched
+    slots = _plan(jobs.slot_sync_status_job(spark, sf_small))
+    assert "blob:" not in slots and "data:array<struct<index:string>>" in slots
+    block_scan = [line for line in _plan(chain.blocks).splitlines() if "ReadSchema" in line]
+    assert block_scan and all("input:" not in line for line in block_scan), block_scan
