@@ -351,13 +351,17 @@ def merged_receipts(raw: DataFrame) -> DataFrame:
     typed = normalize_receipt_rows(raw)
     # Ties in landing time go to the lower emitter list first, so a merge over
     # logs cut down to their emitters (``receipt_parties``) picks the same emitters.
-    earliest = F.min(F.struct("fetched_at", F.col("logs.address").alias("emitters"), "logs")).alias("earliest")
-    merged = _merge(typed, ["tx_hash"], RECEIPT_FIELDS, extra=[earliest])
+    emitters = F.col("logs.address").alias("emitters")
+    earliest = F.min(F.struct("fetched_at", emitters, "logs")).alias("earliest")
+    # The count needs only the emitter list of the same copy, so receipts
+    # without their logs never read log topics or data.
+    first_emitters = F.min(F.struct("fetched_at", emitters)).alias("first_emitters")
+    merged = _merge(typed, ["tx_hash"], RECEIPT_FIELDS, extra=[earliest, first_emitters])
     return merged.select(
         "tx_hash",
         *RECEIPT_FIELDS,
         F.when(F.col("status").isNotNull(), F.col("status") == 0).alias("is_error"),
-        _size0(F.col("earliest.logs")).alias("log_count"),
+        _size0(F.col("first_emitters.emitters")).alias("log_count"),
         F.col("earliest.logs").alias("logs"),
     )
 
