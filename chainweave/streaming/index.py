@@ -35,8 +35,13 @@ REJECTS_TABLE = "rejects"
 
 def load_keyed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Decode one batch of messages, unique per (topic, key), into the entity tables."""
-    firsts = batch.select("topic", "entity_key", F.col("ingest_ts").alias("fetched_at"), "value")
-    write_tables({batch_path(out_dir, name, batch_id): df for name, df in Tp.decode_entities(firsts).items()})
+    # Six tables read this batch; persisting it runs the deduplication (and its
+    # state store access) once instead of once per table.
+    firsts = batch.select("topic", "entity_key", F.col("ingest_ts").alias("fetched_at"), "value").persist()
+    try:
+        write_tables({batch_path(out_dir, name, batch_id): df for name, df in Tp.decode_entities(firsts).items()})
+    finally:
+        firsts.unpersist()
 
 
 def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
