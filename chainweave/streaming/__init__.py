@@ -6,18 +6,20 @@ raw schema and keeps its tables current:
 
 * entity merges (blocks, transactions, blobs, the slot ledger, address state)
   are checkpointed streaming aggregations in update mode; every micro-batch
-  writes the keys it changed to ``<table>/batch_id=N`` and the current table is
-  the newest version of each key (``current_rows``);
+  writes the keys it changed to a new ``<table>/batch_id=N/attempt=T`` folder
+  and the current table is the newest version of each key (``current_rows``),
+  read from the latest ``snapshot`` plus the batches after it;
 * the message-log loader drops keys it has loaded before with a stateful
   ``dropDuplicates`` (the seen keys live in the state store), then decodes
   each batch in a ``foreachBatch`` sink; a replayed batch restores the state
-  before it and rewrites its own folders instead of erasing its own rows.
+  before it and writes a new attempt, and readers keep the latest committed
+  attempt of every batch.  Nothing is overwritten or deleted.
 
 No job watermarks on block time: backfilled blocks land long after newer ones
 and must never be dropped, so state is kept for every key (use the RocksDB
 state store provider at scale).
 """
 
-from chainweave.streaming.common import current_rows, landing_stream, run_available
+from chainweave.streaming.common import current_rows, landing_stream, run_available, snapshot
 
-__all__ = ["current_rows", "landing_stream", "run_available"]
+__all__ = ["current_rows", "landing_stream", "run_available", "snapshot"]

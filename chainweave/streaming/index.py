@@ -12,7 +12,8 @@ Two streaming queries share the landing folder:
   topic and the rejected messages themselves.
 
 A batch replayed after a failure restores the state of the batch before it
-and overwrites its own folders, so it neither loses nor duplicates rows.
+and writes a new attempt of its folders; readers keep the latest committed
+attempt per batch, so it neither loses nor duplicates rows.
 Redelivered copies of a message carry the same payload, so which copy of a
 key is kept only changes the landing time stored with the row.
 """
@@ -39,7 +40,10 @@ def load_keyed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     # state store access) once instead of once per table.
     firsts = batch.select("topic", "entity_key", F.col("ingest_ts").alias("fetched_at"), "value").persist()
     try:
-        write_tables({batch_path(out_dir, name, batch_id): df for name, df in Tp.decode_entities(firsts).items()})
+        write_tables(
+            {batch_path(out_dir, name, batch_id): df for name, df in Tp.decode_entities(firsts).items()},
+            mode="errorifexists",
+        )
     finally:
         firsts.unpersist()
 
@@ -52,10 +56,13 @@ def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             F.count(F.lit(1)).alias("messages"),
             F.sum((~F.col("valid")).cast("bigint")).alias("rejected"),
         )
-        write_tables({
-            batch_path(out_dir, COUNTS_TABLE, batch_id): counts,
-            batch_path(out_dir, REJECTS_TABLE, batch_id): Tp.message_rejects(classified),
-        })
+        write_tables(
+            {
+                batch_path(out_dir, COUNTS_TABLE, batch_id): counts,
+                batch_path(out_dir, REJECTS_TABLE, batch_id): Tp.message_rejects(classified),
+            },
+            mode="errorifexists",
+        )
     finally:
         classified.unpersist()
 

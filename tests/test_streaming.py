@@ -99,3 +99,17 @@ def test_stream_address_state_equals_batch_fold(spark, sf_small):
     cols = SE.STREAM_ADDRESS_COLUMNS
     batch = A.fold_addresses(SE.message_fold_input(read_landed(spark, sf_small, "topic_messages")))
     assert _rows(SE.current_addresses(spark, out).select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_snapshot_then_more_batches(spark, sf_small, scratch):
+    from chainweave.streaming import common as SC
+
+    out = tempfile.mkdtemp(prefix="snap-", dir=scratch)
+    rows = [("0xa", 1, 10), ("0xb", 1, 20)]
+    SC.write_batch(spark.createDataFrame(rows, "k STRING, v BIGINT, w BIGINT"), out, "t", 0)
+    SC.write_batch(spark.createDataFrame([("0xa", 2, 11)], "k STRING, v BIGINT, w BIGINT"), out, "t", 1)
+    # A replay of batch 1 writes a new attempt; the latest committed attempt wins.
+    SC.write_batch(spark.createDataFrame([("0xa", 3, 12)], "k STRING, v BIGINT, w BIGINT"), out, "t", 1)
+    assert SC.snapshot(spark, out, "t", ["k"]) == 1
+    SC.write_batch(spark.createDataFrame([("0xc", 4, 13)], "k STRING, v BIGINT, w BIGINT"), out, "t", 2)
+    assert _rows(SC.current_rows(spark, out, "t", ["k"])) == [("0xa", 3, 12), ("0xb", 1, 20), ("0xc", 4, 13)]
