@@ -17,14 +17,15 @@ ORIGIN_EXISTING = "existing"
 ORIGIN_LOADED = "loaded"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet", partition_by=None) -> None:
+    """Write ``df`` to ``path``; by default the path must be new, so nothing is ever replaced."""
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def write_tables(tables: dict[str, DataFrame], mode: str = "overwrite", max_parallel: int = 8) -> None:
+def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists", max_parallel: int = 8) -> None:
     """Write several independent tables (path -> frame) as concurrent Spark jobs.
 
     Each write is its own job; submitting them from separate threads lets the

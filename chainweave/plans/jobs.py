@@ -7,9 +7,12 @@ read back, so the returned frame does not recompute the heavy merge.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainweave import schemas
 from chainweave.operators import addresses as A
 from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
@@ -541,18 +544,46 @@ def index_topic_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_topic_log(spark, messages, run_dir(spark, "index_topic_log"))
 
 
-def rebuild_from_topics(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
-    """Replace every entity table under ``folder`` with a replay of the whole log."""
-    index_topic_log(spark, messages, folder)
-    return Tp.read_topics(messages).where("valid").select("topic", "entity_key").distinct()
+GENERATION = "generation"
+
+
+def rebuild_from_topics(spark: SparkSession, messages: DataFrame, folder: str) -> tuple[str, DataFrame]:
+    """Rebuild every entity table under ``folder`` from a replay of the whole log.
+
+    The rebuild writes a new ``generation=T`` folder and never deletes what the
+    folder held; readers take the newest generation,
+    so stale rows from earlier loads are gone from every table at once.
+    (The newest generation is the one with the largest ``T``.)
+    Returns the new generation's folder and one row per loaded (topic, key).
+    """
+    target = f"{folder.rstrip('/')}/{GENERATION}={time.time_ns()}"
+    index_topic_log(spark, messages, target)
+    loaded = [
+        spark.read.parquet(table_path(target, table)).select(F.lit(topic).alias("topic"), key.alias("entity_key"))
+        for topic, table, key in [
+            (schemas.TOPIC_BLOCK, "blocks", F.col("block_hash")),
+            (schemas.TOPIC_TRANSACTION, "transactions", F.col("tx_hash")),
+            (schemas.TOPIC_RECEIPT, "receipts", F.col("tx_hash")),
+            (schemas.TOPIC_ADDRESS, "account_states",
+             F.concat(F.col("address"), F.lit(":"), F.col("block_number").cast("string"))),
+            (schemas.TOPIC_BLOB, "blobs",
+             F.concat(F.col("slot").cast("string"), F.lit(":"), F.col("blob_index").cast("string"))),
+        ]
+    ]
+    keys = loaded[0]
+    for part in loaded[1:]:
+        keys = keys.unionByName(part)
+    return target, keys
 
 
 def rebuild_from_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = Chain(spark, data_dir).landed.messages()
+    chain = Chain(spark, data_dir)
     folder = run_dir(spark, "rebuild_from_topics")
-    # Stale tables from another source sit in the folder; the rebuild replaces them.
-    _write_and_read(spark, E.blocks_table(Chain(spark, data_dir).landed.blocks()), folder, "blocks")
-    return rebuild_from_topics(spark, messages, folder)
+    # An earlier load from another source sits in the folder; the rebuild supersedes it.
+    stale = f"{folder}/{GENERATION}=0"
+    _write_and_read(spark, chain.blocks, stale, "blocks")
+    _, keys = rebuild_from_topics(spark, chain.landed.messages(), folder)
+    return keys
 
 
 def publish_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
