@@ -195,6 +195,18 @@ def address_daily_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def event_signatures(logs: DataFrame) -> DataFrame:
+    """Per emitting contract and first topic (the event signature): how often it was emitted,
+    by how many transactions, and in which block range.  Logs without topics group under
+    a NULL signature.  A hot token contract meets a partial aggregate before the shuffle."""
+    return logs.groupBy(F.col("address").alias("emitter"), F.try_element_at("topics", F.lit(1)).alias("signature")).agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.countDistinct("tx_hash").alias("transactions"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
+    )
+
+
 def watched_words(probes: DataFrame) -> DataFrame:
     """Probes that are addresses, as the 32-byte topic word that names them."""
     key = ids.probe_key("probe")

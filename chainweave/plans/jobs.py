@@ -640,6 +640,10 @@ def value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.value_totals(Chain(spark, data_dir).transactions)
 
 
+def event_signatures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.event_signatures(Chain(spark, data_dir).logs)
+
+
 def address_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.address_daily_activity(Chain(spark, data_dir).transactions)
 
