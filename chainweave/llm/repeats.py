@@ -55,15 +55,17 @@ def word_unit(window: int) -> Unit:
     return Unit(window, max(1, window * 2 // 5), word_tokens)
 
 
+def row_key() -> tuple[Column, Column]:
+    """What tells rows apart: the doc_id, last if missing, and a hash of the text."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64(text).bitwiseAND((1 << 17) - 1)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """doc_id and text with the two parts of a row's key; a null text is empty."""
+    doc, tie = row_key()
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        text.alias("text"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64(text).bitwiseAND((1 << 17) - 1).alias("tie"),
-    )
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), doc.alias("doc"), tie.alias("tie"))
 
 
 def encoded(frame: pd.DataFrame) -> list[bytes]:
