@@ -28,7 +28,7 @@ from chainweave.llm.repeats import encoded, keyed, row_key
 from chainweave.llm.rolling import SpanHasher, chunks, word_tokens
 from chainweave.llm.tables import Workspace, read_table
 
-COUNT_BITS = 20
+COUNT_BITS, STRIPS = 20, 256
 SPREAD = 32
 
 
@@ -80,18 +80,25 @@ def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
     so n-grams that share one cost time, never a link.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for frame in frames:
             for grams in shingle_sets(encoded(frame), words):
-                np.add.at(total, _cell(grams), 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used.astype(np.int32), "n": total[used]})
-
-    counts = docs.select("text").mapInPandas(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(1 << COUNT_BITS, np.int32)
-    table[counts["cell"]] = counts["n"].clip(upper=2**31 - 1)
-    return table
+                total[_cell(grams)] += 1
+        strips = total.reshape(STRIPS, -1)
+        used = np.flatnonzero(strips.any(axis=1))
+        yield pd.DataFrame({"strip": used.astype(np.int32), "counts": [strips[i].tobytes() for i in used]})
+
+    def add(strip: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in strip["counts"])
+        return pd.DataFrame({"strip": strip["strip"][:1], "counts": [total.clip(max=2**31 - 1).astype(np.int32).tobytes()]})
+
+    schema = "strip int, counts binary"
+    parts = docs.select("text").mapInPandas(count, schema).groupBy("strip").applyInPandas(add, schema)
+    table = np.zeros((STRIPS, (1 << COUNT_BITS) // STRIPS), np.int32)
+    for row in parts.toLocalIterator():
+        table[row["strip"]] = np.frombuffer(row["counts"], np.int32)
+    return table.reshape(-1)
 
 
 def _prefixes(docs: DataFrame, like: Likeness) -> DataFrame:
