@@ -28,7 +28,7 @@ from chainweave.llm.repeats import encoded, keyed, row_key
 from chainweave.llm.rolling import SpanHasher, chunks, word_tokens
 from chainweave.llm.tables import Workspace, read_table
 
-COUNT_BITS, STRIPS = 20, 256
+COUNT_BITS, STRIPS = 23, 256
 SPREAD = 32
 
 
@@ -74,30 +74,31 @@ def _cell(grams: np.ndarray) -> np.ndarray:
 
 
 def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the n-grams of each of 2**20 hash cells occur.
+    """In how many documents the n-grams of each of 2**23 hash cells occur.
 
     The table has the same size for any corpus.  Cells only order the n-grams,
-    so n-grams that share one cost time, never a link.
+    so n-grams that share one cost time, never a link; a task counts up to 255.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros(1 << COUNT_BITS, np.uint8)
         for frame in frames:
             for grams in shingle_sets(encoded(frame), words):
-                total[_cell(grams)] += 1
+                cells = _cell(grams)
+                total[cells] += total[cells] < 255
         strips = total.reshape(STRIPS, -1)
         used = np.flatnonzero(strips.any(axis=1))
         yield pd.DataFrame({"strip": used.astype(np.int32), "counts": [strips[i].tobytes() for i in used]})
 
     def add(strip: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in strip["counts"])
-        return pd.DataFrame({"strip": strip["strip"][:1], "counts": [total.clip(max=2**31 - 1).astype(np.int32).tobytes()]})
+        total = sum(np.frombuffer(c, np.uint8).astype(np.int64) for c in strip["counts"])
+        return pd.DataFrame({"strip": strip["strip"][:1], "counts": [total.clip(max=2**16 - 1).astype(np.uint16).tobytes()]})
 
     schema = "strip int, counts binary"
     parts = docs.select("text").mapInPandas(count, schema).groupBy("strip").applyInPandas(add, schema)
-    table = np.zeros((STRIPS, (1 << COUNT_BITS) // STRIPS), np.int32)
+    table = np.zeros((STRIPS, (1 << COUNT_BITS) // STRIPS), np.uint16)
     for row in parts.toLocalIterator():
-        table[row["strip"]] = np.frombuffer(row["counts"], np.int32)
+        table[row["strip"]] = np.frombuffer(row["counts"], np.uint16)
     return table.reshape(-1)
 
 
@@ -188,14 +189,13 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     grouped = work.keep(grouped)
     one, two = (grouped.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "at", "component"))) for x in "ab")
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    left = 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+    # Both sets order their n-grams alike, so at the first one in common this many can follow.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     rest = (
         one.join(two, "gram")
-        .filter((F.col("component_a") < F.col("component_b")) & fits(small, large))
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .agg(F.max(left).alias("most"), F.first("size_a").alias("x"), F.first("size_b").alias("y"))
-        .filter(F.col("most") >= like.needed(F.col("x"), F.col("y")))
-        .select("a", "b")
+        .filter((F.col("component_a") < F.col("component_b")) & fits(small, large) & (most >= like.needed(small, large)))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .distinct()
     )
     more = work.keep(_verified(rest, nodes, texts, like))
     if more.limit(1).count():
