@@ -19,7 +19,7 @@ from chainweave.llm.tables import read_table
 LOOKALIKES = dict(zip("авеорсухіјѕкмтнαβεικνορτυχ", "abeopcyxijskmthabeikvoptux")) | dict(zip("0134578@$", "oieastbas"))
 #: Harmless phrases around words that insult elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pond scum", "sore loser bracket")
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 4000
 MIN_LETTERS, MAX_LETTERS = 4, 14
 THRESHOLD = 0.7
 
@@ -89,25 +89,49 @@ class Lexicon:
         return 1 / (1 + np.exp(-np.clip(self.slope * density + self.offset, -50, 50)))
 
 
-def _stems(words: set[str]) -> set[str]:
-    """Word beginnings with their leading space, and whole words with both."""
-    stems = {f" {w} " for w in words if len(w) >= MIN_LETTERS}
-    for word in words:
-        stems.update(f" {word[:n]}" for n in range(MIN_LETTERS, min(len(word), MAX_LETTERS) + 1))
-    return stems
+def _stems(words: set[str], size: int) -> set[str]:
+    """Beginnings of ``size`` letters with their leading space; whole words of that size end with one too."""
+    return {f" {w[:size]}" for w in words if len(w) >= size} | {f" {w} " for w in words if len(w) == size}
+
 
+def _frequent(texts: list[str], least_docs: int) -> Counter:
+    """Documents per stem for stems in at least ``least_docs``; longer ones are counted only where shorter ones are frequent."""
+    counts: Counter = Counter()
+    for size in range(MIN_LETTERS, MAX_LETTERS + 1):
+        level: Counter = Counter()
+        for text in texts:
+            words = {w for w in text.split() if len(w) >= size}
+            if size > MIN_LETTERS:
+                words = {w for w in words if f" {w[: size - 1]}" in counts}
+            level.update(_stems(words, size))
+        counts.update({stem: n for stem, n in level.items() if n >= least_docs})
+    return counts
 
-def _terms(toxic: list[list[str]], clean: list[list[str]], least_docs: int, least_weight: float) -> dict[str, float]:
-    counts = Counter(stem for words in toxic for stem in _stems(set(words)))
-    often = {stem for stem, n in counts.items() if n >= least_docs}
-    harmless = Counter(stem for words in clean for stem in _stems(set(words)) & often)
-    odds = lambda s: math.log((counts[s] + 0.5) / (len(toxic) + 1) * (len(clean) + 1) / (harmless[s] + 0.5))
-    weights = {s: w for s in often if (w := odds(s)) >= least_weight}
+
+def _known_stems(words: set[str], known) -> set[str]:
+    found = set()
+    for word in words:
+        for size in range(MIN_LETTERS, min(len(word), MAX_LETTERS) + 1):
+            if (stem := f" {word[:size]}") not in known:
+                break
+            found.add(stem)
+        if (whole := f" {word} ") in known:
+            found.add(whole)
+    return found
+
+
+def _terms(toxic: list[str], clean: list[str], least_docs: int, least_weight: float) -> dict[str, float]:
+    counts = _frequent(toxic, least_docs)
+    harmless = Counter(stem for text in clean for stem in _known_stems(set(text.split()), counts))
+    ratio = (len(clean) + 1) / (len(toxic) + 1)
+    weights = {s: math.log((n + 0.5) * ratio / (harmless[s] + 0.5)) for s, n in counts.items()}
+    weights = {s: w for s, w in weights.items() if w >= least_weight}
     # Copies of one toxic text repeat its harmless words too, but always after the same word.
     after = defaultdict(set)
-    for words in toxic:
+    for text in toxic:
+        words = text.split()
         for before, word in zip(["", *words], words):
-            for stem in _stems({word}) & weights.keys():
+            for stem in _known_stems({word}, counts) & weights.keys():
                 after[stem].add(before)
     weights = {s: w for s, w in weights.items() if len(after[s]) >= least_docs}
     chosen: dict[str, float] = {}
@@ -136,7 +160,7 @@ def fit_lexicon(rows: Sequence[tuple[str, int]], exceptions: Sequence[str] = EXC
     unique = {fold(text or ""): label for text, label in rows}
     split = {1: [], 0: []}
     for text, label in unique.items():
-        split[int(label)].append(text.split())
+        split[int(label)].append(text)
     if not split[1]:
         return Lexicon({}, exceptions)
     terms = _terms(split[1], split[0], max(4, len(split[1]) // 100), least_weight)
