@@ -177,9 +177,20 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
         .drop("others")
     )
     shared = work.keep(shared)
-    fits = lambda small, large: small * 100 >= large * like.percent
-    stars = shared.filter((F.col("first.node") != F.col("node")) & fits(F.col("first.size"), F.col("size")))
-    stars = stars.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+
+    def fits(small: Column, large: Column) -> Column:
+        return small * 100 >= large * like.percent
+
+    # Each document is first compared with two others: the smallest, and the one with which it shares most.
+    stars = (
+        shared.filter((F.col("first.node") != F.col("node")) & fits(F.col("first.size"), F.col("size")))
+        .groupBy("node", "first")
+        .agg(F.count("*").alias("grams"))
+        .groupBy("node")
+        .agg(F.min("first").alias("least"), F.max_by("first", F.struct("grams", "first")).alias("closest"))
+        .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
+    )
+    stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     links = work.keep(_verified(stars, nodes, texts, like))
     groups = components(links, work)
 
