@@ -207,7 +207,10 @@ def address_update_if_newer(existing: DataFrame, updates: DataFrame) -> DataFram
 
 
 def first_seen_addresses(observations: DataFrame, creations: DataFrame) -> DataFrame:
-    """Where each address first appears: lowest (block, tx index, role), senders first."""
+    """Where each address first appears: lowest (block, tx index, role), senders first.
+
+    A block number that can't be read counts only if the address has no other.
+    """
     rank = (
         F.when(F.col("role") == ROLE_SENDER, 0).when(F.col("role") == ROLE_RECIPIENT, 1).otherwise(2)
     )
@@ -221,7 +224,7 @@ def first_seen_addresses(observations: DataFrame, creations: DataFrame) -> DataF
     )
     rows = obs.unionByName(created).where(F.col("address").isNotNull())
     first = rows.groupBy("address").agg(
-        F.min(F.struct("block_number", "tx_index", rank.alias("rank"), "tx_hash", "role")).alias("f")
+        F.min(F.struct(F.isnull("block_number").alias("unplaced"), "block_number", "tx_index", rank.alias("rank"), "tx_hash", "role")).alias("f")
     )
     return first.select(
         "address",
@@ -328,7 +331,7 @@ def seen_before(observations: DataFrame) -> DataFrame:
     positives, which is within any error a membership filter would allow.
     """
     rank = F.when(F.col("role") == ROLE_SENDER, 0).otherwise(1)
-    order = F.struct("block_number", "tx_index", rank.alias("rank"), "tx_hash")
+    order = F.struct(F.isnull("block_number").alias("unplaced"), "block_number", "tx_index", rank.alias("rank"), "tx_hash")
     rows = observations.select("tx_hash", "role", "address", order.alias("o"))
     first = rows.groupBy("address").agg(F.min("o").alias("first"))
     joined = rows.join(first, "address", "left")

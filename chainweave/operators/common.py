@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that operators broadcast without asking the optimizer.
-BROADCAST_ROW_LIMIT = 200_000  # about 20 MB of 66-character hash keys
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unchanged and Spark picks a shuffled
-    join (or converts it at run time with adaptive execution).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def scalar_row(df: DataFrame, *aggs):
     """Evaluate global aggregates (a handful of numbers) and return the one row."""

@@ -220,11 +220,11 @@ def replay_blob_retries(retries: DataFrame, blobs: DataFrame) -> DataFrame:
         .select(F.col("block_or_slot").alias("slot"), F.col("record_id").try_cast("bigint").alias("blob_index"))
         .distinct()
     )
-    found = blobs.select("slot", "blob_index", "kzg_commitment")
+    found = blobs.select("slot", "blob_index", "kzg_commitment", F.lit(True).alias("landed"))
     return wanted.join(found, ["slot", "blob_index"], "left").select(
         "slot",
         "blob_index",
-        F.col("kzg_commitment").isNotNull().alias("found"),
+        F.col("landed").isNotNull().alias("found"),
         "kzg_commitment",
     )
 

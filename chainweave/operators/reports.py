@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainweave.functions import identifiers as ids
 from chainweave.functions import quantities as q
-from chainweave.operators.common import broadcast_if_small
 
 DECODED_TX_COLUMNS = {"nonce": "nonce", "value": "value", "gas": "gas", "gas_price": "gasPrice"}
 
@@ -217,7 +216,7 @@ def watched_words(probes: DataFrame) -> DataFrame:
 
 def logs_for_addresses(probes: DataFrame, logs: DataFrame) -> DataFrame:
     """Logs with a topic that names a watched address, one row per matching topic."""
-    words = broadcast_if_small(watched_words(probes))
+    words = watched_words(probes)
     topics = logs.select("block_hash", "log_index", "address", F.posexplode("topics").alias("topic_pos", "topic"))
     return topics.join(words, topics["topic"] == words["word"], "inner").select(
         "probe_id",
@@ -285,38 +284,22 @@ def token_flows(matches: DataFrame, amounts: DataFrame) -> DataFrame:
     ).select("probe_id", "emitter", "logs", "total_amount")
 
 
-FORK_TABLE_LIMIT = 10_000  # named upgrade heights are a small, hand-maintained table
+BEFORE_ALL_FORKS = -(2**63)
 
 
 def label_forks(blocks: DataFrame, forks: DataFrame) -> DataFrame:
     """Each block labelled, per chain, with the latest named fork at or below it.
 
-    The fork table is a small dimension: it is read once on the driver (its
-    size is checked) and becomes one ``CASE`` expression per chain, so the
-    labelling is a projection over the blocks with no join at all.
+    Each fork covers the heights up to the next one of its chain; below the
+    first, and for blocks without a number, the name is NULL.
     """
-    rows = forks.where(F.col("height").isNotNull()).limit(FORK_TABLE_LIMIT + 1).collect()
-    if len(rows) > FORK_TABLE_LIMIT:
-        raise ValueError("fork table larger than a dimension table should be")
-    chains = sorted({r["chain"] for r in forks.select("chain").distinct().collect()})
-    per_chain = []
-    for chain in chains:
-        named = sorted(
-            ((r["height"], r["fork_name"]) for r in rows if r["chain"] == chain), reverse=True
-        )
-        label = None
-        for height, name in named:
-            cond = F.col("block_number") >= F.lit(height)
-            label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-        per_chain.append(
-            F.struct(
-                F.lit(chain).alias("chain"),
-                (label if label is not None else F.lit(None)).cast("string").alias("fork_name"),
-            )
-        )
-    if not per_chain:
-        return blocks.sparkSession.createDataFrame([], "block_hash string, chain string, block_number bigint, fork_name string")
-    return blocks.select("block_hash", "block_number", F.inline(F.array(*per_chain))).select(
+    start = forks.select("chain").distinct().select("chain", F.lit(BEFORE_ALL_FORKS).alias("height"), F.lit(None).cast("string").alias("fork_name"))
+    named = forks.where(F.col("height").isNotNull()).select("chain", "height", "fork_name")
+    in_order = Window.partitionBy("chain").orderBy("height", "fork_name")
+    spans = start.unionByName(named).withColumn("next_height", F.lead("height").over(in_order))
+    number = F.coalesce("block_number", F.lit(BEFORE_ALL_FORKS))
+    covers = (number >= F.col("height")) & (F.col("next_height").isNull() | (number < F.col("next_height")))
+    return blocks.select("block_hash", "block_number").join(spans, covers).select(
         "block_hash", "chain", "block_number", "fork_name"
     )
 

@@ -24,7 +24,9 @@ KEY_FIELDS = "hash STRING, transactionHash STRING, address STRING, blockNumber S
 
 
 def _is_json_object(c) -> F.Column:
-    return F.json_object_keys(c).isNotNull()
+    """Whether the whole text is one JSON object; as the only element of a list, text after it is an error."""
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string, string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def entity_key(topic, value) -> F.Column:

@@ -406,7 +406,11 @@ def replay_retries_job(spark: SparkSession, data_dir: str) -> DataFrame:
         folder,
         "replayed",
     )
-    _write_and_read(spark, replayed.where("remaining").drop("remaining"), folder, "retries")
+    remaining = replayed.where("remaining").select("data_type", "block_or_slot", "record_id")
+    keys = ["data_type", "block_or_slot", "record_id"]
+    retries = chain.landed.retries()
+    still = [retries[k].eqNullSafe(remaining[k]) for k in keys]
+    _write_and_read(spark, retries.join(remaining, still, "left_semi"), folder, "retries")
     ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
     affected = replayed.where(F.col("data_type") != Lg.DATA_BLOB).select("block_or_slot")
     _write_and_read(
