@@ -222,14 +222,21 @@ def choose_transaction_copies(per_block: DataFrame, prefer: str = "landed") -> D
     ).withColumn("input_bytes", _hex_bytes(F.col("input")))
 
 
-def transactions_table(raw: DataFrame, prefer: str = "landed") -> DataFrame:
+def transactions_table(raw: DataFrame, prefer: str = "landed", only: DataFrame | None = None) -> DataFrame:
     """One row per transaction hash (see ``choose_transaction_copies``).
 
+    With ``only`` (a ``key`` column of hashes) just those transactions' landed
+    copies are decoded and merged; the hash is the merge key, so the rows are
+    those of the whole table.
+
     Both merge levels are aggregations with a map-side partial step, so a
     transaction landed very many times costs one row per task before the
     shuffle, however many copies of it there are.
     """
-    return choose_transaction_copies(transactions_per_block(landed_transactions(raw)), prefer)
+    landed = landed_transactions(raw)
+    if only is not None:
+        landed = landed.join(only, landed["tx_hash"] == only["key"], "left_semi")
+    return choose_transaction_copies(transactions_per_block(landed), prefer)
 
 
 def withdrawals_table(raw: DataFrame) -> DataFrame:

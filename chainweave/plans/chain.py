@@ -9,7 +9,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainweave.functions.identifiers import lower_id
 from chainweave.operators import addresses as A
 from chainweave.operators import entities as E
 from chainweave.sources.landed import Landed
@@ -29,6 +31,26 @@ class Chain:
     def transactions(self) -> DataFrame:
         return E.transactions_table(self.landed.blocks())
 
+    def transactions_of(self, keys: DataFrame) -> DataFrame:
+        """The transactions whose hash is among ``keys`` (a ``key`` column), found before any merge."""
+        return E.transactions_table(self.landed.blocks(), only=keys)
+
+    def transactions_in(self, keys: DataFrame) -> DataFrame:
+        """Every transaction with a copy in the blocks whose hash is among ``keys``."""
+        raw = self.landed.blocks().select(lower_id("hash").alias("block_hash"), F.explode("transactions.hash").alias("hash"))
+        inside = raw.join(keys, raw["block_hash"] == keys["key"], "left_semi")
+        return self.transactions_of(inside.select(F.lower("hash").alias("key")).distinct())
+
+    def blocks_of(self, keys: DataFrame) -> DataFrame:
+        """The blocks whose hash is among ``keys``."""
+        raw = self.landed.blocks()
+        return E.blocks_table(raw.join(keys, lower_id("hash") == keys["key"], "left_semi"))
+
+    def merged_receipts_of(self, keys: DataFrame) -> DataFrame:
+        """Merged receipts of the transactions whose hash is among ``keys``."""
+        raw = self.landed.receipts()
+        return E.merged_receipts(raw.join(keys, lower_id("transactionHash") == keys["key"], "left_semi"))
+
     @cached_property
     def withdrawals(self) -> DataFrame:
         return E.withdrawals_table(self.landed.blocks())

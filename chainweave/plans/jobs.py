@@ -299,19 +299,24 @@ def nest_children_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.transaction_by_hash(chain.landed.probes(), chain.transactions).select(
+    probes = chain.landed.probes()
+    return Lk.transaction_by_hash(probes, chain.transactions_of(Lk.wanted_keys(probes))).select(
         "probe_id", "tx_hash", "block_number", "from_address", "to_address", "nonce", "value_hex", "max_fee_per_gas"
     )
 
 
 def receipt_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.receipt_by_hash(chain.landed.probes(), chain.receipts, chain.logs)
+    probes = chain.landed.probes()
+    merged = chain.merged_receipts_of(Lk.wanted_keys(probes))
+    return Lk.receipt_by_hash(probes, E.receipts_table(merged), E.logs_table(merged))
 
 
 def block_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.block_by_hash(chain.landed.probes(), chain.blocks, chain.transactions)
+    probes = chain.landed.probes()
+    keys = Lk.wanted_keys(probes)
+    return Lk.block_by_hash(probes, chain.blocks_of(keys), chain.transactions_in(keys))
 
 
 def address_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +335,8 @@ def get_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logs_by_transaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.logs_by_transaction(chain.landed.probes(), chain.logs)
+    probes = chain.landed.probes()
+    return Lk.logs_by_transaction(probes, E.logs_table(chain.merged_receipts_of(Lk.wanted_keys(probes))))
 
 
 def receipts_by_sender_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +345,8 @@ def receipts_by_sender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.recent_blocks(chain.blocks, chain.transactions)
+    top = Lk.highest_blocks(chain.blocks)
+    return Lk.recent_blocks(top, chain.transactions_in(top.select(F.col("block_hash").alias("key"))))
 
 
 def list_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

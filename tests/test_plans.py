@@ -44,12 +44,13 @@ def test_no_python_in_table_jobs(spark, sf_small, name):
     assert not [n for n in PYTHON_NODES if n in plan], plan[:2000]
 
 
-def test_single_key_lookup_filters_the_scan(spark, sf_small):
-    chain = Chain(spark, sf_small)
-    one = chain.landed.receipts().where(F.lower("transactionHash") == "0x" + "ab" * 32).select("transactionHash", "status")
-    plan = _plan(one)
-    assert "PushedFilters: [IsNotNull(transactionHash)" in plan
-    assert "ReadSchema: struct<transactionHash:string,status:string>" in plan
+@pytest.mark.parametrize("name", ["transaction_by_hash", "receipt_by_hash", "logs_by_transaction"])
+def test_lookups_find_keys_before_merging(spark, sf_small, name):
+    """In the plan tree of the lookup job the key join stands below the first merge of landed copies."""
+    frame = getattr(jobs, f"{name}_job")(spark, sf_small)
+    tree = frame._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    merge = next(i for i, line in enumerate(tree) if "Aggregate" in line and "fetched_at" in line)
+    assert any("Join LeftSemi" in line for line in tree[merge:])
 
 
 def test_patch_recomputes_only_retried_blocks(spark, sf_mid):
