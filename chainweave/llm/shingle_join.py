@@ -29,7 +29,8 @@ from chainweave.llm.rolling import SpanHasher, chunks, word_tokens
 from chainweave.llm.tables import Workspace, read_table
 
 COUNT_BITS, STRIPS = 23, 256
-SPREAD = 32
+SPREAD, MOST = 512, 2**15 - 1
+STAR_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -128,12 +129,12 @@ def _prefixes(docs: DataFrame, like: Likeness) -> DataFrame:
                     near = np.arange(size)
                 near = near[np.lexsort((grams[near], often[near]))][:count]
                 spread = np.bincount((grams & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
-                rows.append((size, node, grams[near].view(np.int64), spread.astype(np.int32)))
+                rows.append((size, node, grams[near].view(np.int64), spread.clip(max=MOST).astype(np.int16)))
             out = pd.DataFrame(rows, columns=["size", "node", "rare", "spread"])
             out["node"] = out["node"].astype("Int64")
             yield pd.concat([frame[["doc_id", "doc", "tie"]].astype("Int64").reset_index(drop=True), out], axis=1)
 
-    schema = "doc_id long, doc long, tie long, size long, node long, rare array<long>, spread array<int>"
+    schema = "doc_id long, doc long, tie long, size long, node long, rare array<long>, spread array<short>"
     return docs.mapInPandas(run, schema)
 
 
@@ -142,7 +143,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likenes
     for name in "ab":
         pairs = pairs.join(nodes.select(*(F.col(c).alias(f"{c}_{name}" if c != "node" else name) for c in nodes.columns)), name)
     common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    pairs = pairs.filter(common >= like.needed(F.col("size_a"), F.col("size_b"))).select("a", "b", "doc_a", "tie_a", "doc_b", "tie_b")
+    unsure = F.array_contains("spread_a", MOST) | F.array_contains("spread_b", MOST)  # counts cut off there
+    pairs = pairs.filter((common >= like.needed(F.col("size_a"), F.col("size_b"))) | unsure).select("a", "b", "doc_a", "tie_a", "doc_b", "tie_b")
     texts = docs.select("doc", "tie", "text")
     for name in "ab":
         pairs = pairs.join(texts.toDF(f"doc_{name}", f"tie_{name}", f"text_{name}"), [f"doc_{name}", f"tie_{name}"])
@@ -165,13 +167,12 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     sets = work.keep(_prefixes(texts, like))
     nodes = sets.filter("rare is not null").groupBy("node").agg(F.min_by(F.struct("size", "spread"), "size").alias("s"))
     owners = sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("doc", "tie")).alias("o"))
-    nodes = nodes.join(owners, "node").select("node", "s.*", "o.*")
+    nodes = work.keep(nodes.join(owners, "node").select("node", "s.*", "o.*"))
     in_gram = Window.partitionBy("gram")
     shared = (
         sets.select("node", "size", F.posexplode("rare").alias("at", "gram"))
         .repartition("gram")
         .dropDuplicates(["gram", "node"])
-        .withColumn("first", F.min(F.struct("size", "node")).over(in_gram))
         .withColumn("others", F.count("*").over(in_gram) > 1)
         .filter("others")
         .drop("others")
@@ -181,18 +182,28 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     def fits(small: Column, large: Column) -> Column:
         return small * 100 >= large * like.percent
 
-    # Each document is first compared with two others: the smallest, and the one with which it shares most.
-    stars = (
-        shared.filter((F.col("first.node") != F.col("node")) & fits(F.col("first.size"), F.col("size")))
-        .groupBy("node", "first")
-        .agg(F.count("*").alias("grams"))
-        .groupBy("node")
-        .agg(F.min("first").alias("least"), F.max_by("first", F.struct("grams", "first")).alias("closest"))
-        .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
-    )
-    stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = work.keep(_verified(stars, nodes, texts, like))
-    groups = components(links, work)
+    # Each document is first compared with two of another group: the smallest, and the one with which it
+    # shares most.  A second round joins the groups that the first one leaves.
+    links = None
+    groups = nodes.select("node", F.col("node").alias("component"))
+    for _ in range(STAR_ROUNDS):
+        placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        one = F.struct("component", "size", "node")
+        placed = placed.withColumns({"first": F.min(one).over(in_gram), "last": F.max(one).over(in_gram)})
+        placed = placed.withColumn("other", F.when(F.col("first.component") < F.col("component"), F.col("first")).otherwise(F.col("last")))
+        sizes = F.least("size", "other.size"), F.greatest("size", "other.size")
+        stars = (
+            placed.filter((F.col("other.component") != F.col("component")) & fits(*sizes))
+            .groupBy("node", "other")
+            .agg(F.count("*").alias("grams"))
+            .groupBy("node")
+            .agg(F.min("other").alias("least"), F.max_by("other", F.struct("grams", "other")).alias("closest"))
+            .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
+        )
+        stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        found = work.keep(_verified(stars, nodes, texts, like))
+        links = found if links is None else links.unionByName(found)
+        groups = components(links, work)
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
