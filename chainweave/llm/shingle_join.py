@@ -30,6 +30,7 @@ from chainweave.llm.tables import Workspace, read_table
 
 COUNT_BITS, STRIPS = 23, 256
 SPREAD, MOST = 512, 2**15 - 1
+PARITY_WORDS = SPREAD // 64
 STAR_ROUNDS = 2
 
 
@@ -70,6 +71,11 @@ def set_identity(grams: np.ndarray) -> int:
     return mixed - (mixed >> 63 << 64)
 
 
+def differing(a: str, b: str) -> Column:
+    """At least so many n-grams are in only one of two sets: cells whose counts differ in parity."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def _cell(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
@@ -104,7 +110,10 @@ def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, like: Likeness) -> DataFrame:
-    """Per document its set's size, identity, spread and, once per task and set, its rarest n-grams."""
+    """Per document its set's size and identity and, once per task and set, its rarest n-grams and how all spread.
+
+    ``spread`` counts the n-grams in each of 512 hash cells, and ``parity`` has one bit per cell: whether that count is odd.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, like.words))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,11 +123,11 @@ def _prefixes(docs: DataFrame, like: Likeness) -> DataFrame:
             for grams in shingle_sets(encoded(frame), like.words):
                 size = len(grams)
                 if not size:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 node = set_identity(grams)
                 if node in seen:
-                    rows.append((size, node, None, None))
+                    rows.append((size, node, None, None, None))
                     continue
                 seen.add(node)
                 count = int(like.prefix(np.int64(size)))
@@ -129,17 +138,19 @@ def _prefixes(docs: DataFrame, like: Likeness) -> DataFrame:
                     near = np.arange(size)
                 near = near[np.lexsort((grams[near], often[near]))][:count]
                 spread = np.bincount((grams & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
-                rows.append((size, node, grams[near].view(np.int64), spread.clip(max=MOST).astype(np.int16)))
-            out = pd.DataFrame(rows, columns=["size", "node", "rare", "spread"])
+                parity = np.packbits((spread & 1).astype(np.uint8), bitorder="little").view(np.int64)
+                rows.append((size, node, grams[near].view(np.int64), spread.clip(max=MOST).astype(np.int16), parity))
+            out = pd.DataFrame(rows, columns=["size", "node", "rare", "spread", "parity"])
             out["node"] = out["node"].astype("Int64")
             yield pd.concat([frame[["doc_id", "doc", "tie"]].astype("Int64").reset_index(drop=True), out], axis=1)
 
-    schema = "doc_id long, doc long, tie long, size long, node long, rare array<long>, spread array<short>"
+    schema = "doc_id long, doc long, tie long, size long, node long, rare array<long>, spread array<short>, parity array<long>"
     return docs.mapInPandas(run, schema)
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """Of node pairs (a, b) those whose texts reach the threshold."""
+    nodes = nodes.drop("parity")
     for name in "ab":
         pairs = pairs.join(nodes.select(*(F.col(c).alias(f"{c}_{name}" if c != "node" else name) for c in nodes.columns)), name)
     common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
@@ -165,7 +176,7 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     """Per row of ``texts`` its key (doc_id, doc, tie), set size and least linked doc_id."""
     work = Workspace(texts.sparkSession, "shingle_join")
     sets = work.keep(_prefixes(texts, like))
-    nodes = sets.filter("rare is not null").groupBy("node").agg(F.min_by(F.struct("size", "spread"), "size").alias("s"))
+    nodes = sets.filter("rare is not null").groupBy("node").agg(F.min_by(F.struct("size", "spread", "parity"), "size").alias("s"))
     owners = sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("doc", "tie")).alias("o"))
     nodes = work.keep(nodes.join(owners, "node").select("node", "s.*", "o.*"))
     in_gram = Window.partitionBy("gram")
@@ -208,14 +219,17 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
     grouped = grouped.withColumn("several", several).filter("several").select("gram", "node", "size", "at", "component")
-    grouped = work.keep(grouped)
-    one, two = (grouped.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "at", "component"))) for x in "ab")
+    grouped = work.keep(grouped.join(nodes.select("node", "parity"), "node"))
+    columns = "node", "size", "at", "component", "parity"
+    one, two = (grouped.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     # Both sets order their n-grams alike, so at the first one in common this many can follow.
     most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    needed = like.needed(small, large)
+    near = differing("parity_a", "parity_b") <= small + large - 2 * needed
     rest = (
         one.join(two, "gram")
-        .filter((F.col("component_a") < F.col("component_b")) & fits(small, large) & (most >= like.needed(small, large)))
+        .filter((F.col("component_a") < F.col("component_b")) & fits(small, large) & (most >= needed) & near)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
