@@ -31,7 +31,6 @@ from chainweave.llm.tables import Workspace, read_table
 COUNT_BITS, STRIPS = 23, 256
 SPREAD, MOST = 512, 2**15 - 1
 PARITY_WORDS = SPREAD // 64
-STAR_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -193,28 +192,20 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     def fits(small: Column, large: Column) -> Column:
         return small * 100 >= large * like.percent
 
-    # Each document is first compared with two of another group: the smallest, and the one with which it
-    # shares most.  A second round joins the groups that the first one leaves.
-    links = None
-    groups = nodes.select("node", F.col("node").alias("component"))
-    for _ in range(STAR_ROUNDS):
-        placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        one = F.struct("component", "size", "node")
-        placed = placed.withColumns({"first": F.min(one).over(in_gram), "last": F.max(one).over(in_gram)})
-        placed = placed.withColumn("other", F.when(F.col("first.component") < F.col("component"), F.col("first")).otherwise(F.col("last")))
-        sizes = F.least("size", "other.size"), F.greatest("size", "other.size")
-        stars = (
-            placed.filter((F.col("other.component") != F.col("component")) & fits(*sizes))
-            .groupBy("node", "other")
-            .agg(F.count("*").alias("grams"))
-            .groupBy("node")
-            .agg(F.min("other").alias("least"), F.max_by("other", F.struct("grams", "other")).alias("closest"))
-            .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
-        )
-        stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = work.keep(_verified(stars, nodes, texts, like))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links, work)
+    # Each document is first compared with two others: the first in order, and the one with which it shares most.
+    one = F.struct("node", "size")
+    placed = shared.withColumns({"first": F.min(one).over(in_gram), "last": F.max(one).over(in_gram)})
+    placed = placed.withColumn("other", F.when(F.col("first.node") < F.col("node"), F.col("first")).otherwise(F.col("last")))
+    stars = (
+        placed.filter((F.col("other.node") != F.col("node")) & fits(F.least("size", "other.size"), F.greatest("size", "other.size")))
+        .groupBy("node", "other")
+        .agg(F.count("*").alias("grams"))
+        .groupBy("node")
+        .agg(F.min("other").alias("least"), F.max_by("other", F.struct("grams", "other")).alias("closest"))
+        .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
+    )
+    stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    groups = components(work.keep(_verified(stars, nodes, texts, like)), work)
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
