@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainweave.functions import identifiers as ids
@@ -227,15 +227,15 @@ def logs_for_addresses(probes: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def first_data_word(data: str) -> Column:
+    """The first 32-byte word of a log's data as 64 hex digits; ``0x`` is 0, anything shorter or malformed NULL."""
+    word = F.when(F.col(data) == "0x", F.lit("0" * 64)).when(F.length(data) >= 66, F.substring(data, 3, 64))
+    return F.when(word.rlike(r"\A[0-9a-f]{64}\z"), word)
+
+
 def log_amounts(logs: DataFrame) -> DataFrame:
     """The first 32-byte word of each log's data as an exact amount; ``0x`` is 0."""
-    data = F.col("data")
-    word = (
-        F.when(data == "0x", F.lit("0" * 64))
-        .when(F.length(data) >= 66, F.substring(data, 3, 64))
-    )
-    word = F.when(word.rlike(r"\A[0-9a-f]{64}\z"), word)
-    return logs.select("block_hash", "log_index", word.alias("word_hex")).select(
+    return logs.select("block_hash", "log_index", first_data_word("data").alias("word_hex")).select(
         "block_hash",
         "log_index",
         "word_hex",
@@ -275,13 +275,22 @@ def exact_text_sum(df: DataFrame, keys: list[str], text_column: str, name: str,
     return summed.select(*out_cols, F.when(F.col("_n") > 0, text).alias(name))
 
 
-def token_flows(matches: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Per watched address and emitting contract: matching logs and their exact total amount."""
-    per_log = matches.select("probe_id", "block_hash", "log_index", "emitter").distinct()
-    joined = per_log.join(amounts.select("block_hash", "log_index", "amount"), ["block_hash", "log_index"], "left")
-    return exact_text_sum(
-        joined, ["probe_id", "emitter"], "amount", "total_amount", extra=[F.count(F.lit(1)).alias("logs")]
-    ).select("probe_id", "emitter", "logs", "total_amount")
+def token_flows(probes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per watched address and emitting contract: matching logs and their exact total amount.
+
+    ``logs`` has one row per log; a log counts once however many of its topics
+    name the address.  Logs are totalled per distinct address before the probes
+    that watch it join, so an address watched often is totalled once, and only
+    matching logs have their amount decoded.
+    """
+    watched = watched_words(probes)
+    named = logs.select(
+        F.col("address").alias("emitter"), first_data_word("data").alias("word_hex"), F.explode(F.array_distinct("topics")).alias("word")
+    )
+    matching = named.join(watched.select("word").distinct(), "word", "left_semi")
+    amounts = matching.select("word", "emitter", q.hex64_to_decimal_text("word_hex").alias("amount"))
+    totals = exact_text_sum(amounts, ["word", "emitter"], "amount", "total_amount", extra=[F.count(F.lit(1)).alias("logs")])
+    return watched.join(totals, "word").select("probe_id", "emitter", "logs", "total_amount")
 
 
 BEFORE_ALL_FORKS = -(2**63)

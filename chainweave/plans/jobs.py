@@ -556,21 +556,23 @@ def index_topic_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GENERATION = "generation"
+COMPLETED = "completed"
 
 
-def rebuild_from_topics(spark: SparkSession, messages: DataFrame, folder: str) -> tuple[str, DataFrame]:
+def rebuild_from_topics(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
     """Rebuild every entity table under ``folder`` from a replay of the whole log.
 
-    The rebuild writes a new ``generation=T`` folder and never deletes what the
-    folder held; readers take the newest generation,
-    so stale rows from earlier loads are gone from every table at once.
-    (The newest generation is the one with the largest ``T``.)
-    Returns the new generation's folder and one row per loaded (topic, key).
+    The rebuild writes a new ``generation=T`` folder, never deletes what the
+    folder held, and records the generation as completed once all its tables are
+    written.  ``rebuilt_table`` reads the newest completed one, so stale rows go
+    from every table at once and a rebuild that died halfway is never read.
+    Returns one row per loaded (topic, key).
     """
-    target = f"{folder.rstrip('/')}/{GENERATION}={time.time_ns()}"
-    index_topic_log(spark, messages, target)
+    folder, generation = folder.rstrip("/"), time.time_ns()
+    index_topic_log(spark, messages, f"{folder}/{GENERATION}={generation}")
+    Ld.write_table(spark.range(1), f"{folder}/{COMPLETED}/{GENERATION}={generation}")
     loaded = [
-        spark.read.parquet(table_path(target, table)).select(F.lit(topic).alias("topic"), key.alias("entity_key"))
+        rebuilt_table(spark, folder, table).select(F.lit(topic).alias("topic"), key.alias("entity_key"))
         for topic, table, key in [
             (schemas.TOPIC_BLOCK, "blocks", F.col("block_hash")),
             (schemas.TOPIC_TRANSACTION, "transactions", F.col("tx_hash")),
@@ -584,7 +586,14 @@ def rebuild_from_topics(spark: SparkSession, messages: DataFrame, folder: str) -
     keys = loaded[0]
     for part in loaded[1:]:
         keys = keys.unionByName(part)
-    return target, keys
+    return keys
+
+
+def rebuilt_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An entity table as the newest completed rebuild under ``folder`` left it."""
+    folder = folder.rstrip("/")
+    newest = scalar_row(spark.read.parquet(f"{folder}/{COMPLETED}"), F.max(GENERATION).alias("newest"))["newest"]
+    return spark.read.parquet(table_path(f"{folder}/{GENERATION}={newest}", table))
 
 
 def rebuild_from_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,8 +602,7 @@ def rebuild_from_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # An earlier load from another source sits in the folder; the rebuild supersedes it.
     stale = f"{folder}/{GENERATION}=0"
     _write_and_read(spark, chain.blocks, stale, "blocks")
-    _, keys = rebuild_from_topics(spark, chain.landed.messages(), folder)
-    return keys
+    return rebuild_from_topics(spark, chain.landed.messages(), folder)
 
 
 def publish_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -670,7 +678,7 @@ def log_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return R.token_flows(R.logs_for_addresses(chain.landed.probes(), chain.logs), R.log_amounts(chain.logs))
+    return R.token_flows(chain.landed.probes(), chain.logs)
 
 
 def label_forks_job(spark: SparkSession, data_dir: str) -> DataFrame:

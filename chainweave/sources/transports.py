@@ -15,6 +15,7 @@ import glob
 import hashlib
 import json
 import os
+import re
 import urllib.error
 import urllib.request
 
@@ -74,10 +75,15 @@ class HttpTransport:
 
 
 class ReplayTransport:
-    """Answers from recorded responses; a request that was never recorded is not found."""
+    """Answers from recorded responses; a request that was never recorded is not found.
+
+    Tasks read the folder as plain files, so it must be mounted on every executor.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = re.sub(r"\Afile:(//)?(?=/)", "", folder)
+        if "://" in self.folder:
+            raise ValueError(f"recorded answers must be in a mounted folder, not at {folder}")
         self._buckets: dict[str, dict[str, str]] = {}
 
     def _lookup(self, key: str) -> str | None:

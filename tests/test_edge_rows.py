@@ -1,9 +1,12 @@
 """Small made-up rows for cases that landed data rarely has; the expected rows are written by hand."""
 
+from datetime import datetime
+
 from chainweave.operators.addresses import first_seen_addresses
 from chainweave.operators.ledgers import replay_blob_retries
 from chainweave.operators.reports import label_forks
 from chainweave.operators.topics import route_topics
+from chainweave.plans.jobs import rebuild_from_topics, rebuilt_table
 
 
 def test_only_whole_json_objects_are_routed(spark):
@@ -35,3 +38,19 @@ def test_forks_cover_heights_up_to_the_next(spark):
     got = {(r["block_hash"], r["chain"]): r["fork_name"] for r in label_forks(blocks, forks).collect()}
     named = {("0x2", "m"): "one", ("0x3", "m"): "two"}
     assert got == {(b, c): named.get((b, c)) for b in ("0x1", "0x2", "0x3", "0x4") for c in ("m", "t")}
+
+
+def test_a_rebuild_is_read_only_once_complete(spark, tmp_path):
+    schema = "topic string, kafka_partition int, kafka_offset long, value string, ingest_ts timestamp"
+
+    def log(*hashes):
+        # Made up for the test: blocks with nothing but a hash.
+        return spark.createDataFrame([("Block", 0, i, f'{{"hash":"{h}"}}', datetime(2024, 1, 1)) for i, h in enumerate(hashes)], schema)
+
+    folder = str(tmp_path)
+    rebuild_from_topics(spark, log("0x1", "0x2"), folder)
+    keys = rebuild_from_topics(spark, log("0x2", "0x3"), folder)
+    assert sorted(map(tuple, keys.collect())) == [("Block", "0x2"), ("Block", "0x3")]
+    # A later rebuild that wrote one table and then died.
+    spark.createDataFrame([("0x9",)], "block_hash string").write.parquet(f"{folder}/generation={2**62}/blocks")
+    assert sorted(r["block_hash"] for r in rebuilt_table(spark, folder, "blocks").collect()) == ["0x2", "0x3"]

@@ -14,19 +14,21 @@ MAX256 = 2**256 - 1
 
 
 def test_token_flows_sum_exactly(spark):
-    # Made up for the test: three watched matches with amounts near 2**256.
-    matches = spark.createDataFrame(
-        [(1, "0xb1", 0, 1, "0xe"), (1, "0xb1", 0, 2, "0xe"), (1, "0xb1", 1, 1, "0xe"), (1, "0xb2", 0, 1, "0xe"),
-         (2, "0xb1", 0, 1, "0xe"), (2, "0xb3", 5, 1, "0xf")],
-        "probe_id BIGINT, block_hash STRING, log_index BIGINT, topic_pos BIGINT, emitter STRING",
+    # Made up for the test: amounts near 2**256, an address named by two topics of one log, one watched twice.
+    one, two = "0x" + "1" * 40, "0x" + "2" * 40
+    word = {a: "0x" + "0" * 24 + a[2:] for a in (one, two)}
+    most = "0x" + "f" * 64
+    probes = spark.createDataFrame([(1, one), (2, two), (3, one.upper().replace("X", "x")), (4, "0x12")], "probe_id BIGINT, probe STRING")
+    logs = spark.createDataFrame(
+        [("0xb1", 0, "0xe", ["0x0", word[one], word[one]], most), ("0xb1", 1, "0xe", [word[one], word[two]], most),
+         ("0xb2", 0, "0xe", [word[one]], "0x" + "7".zfill(64)), ("0xb3", 5, "0xf", [word[two]], "0x1234"),
+         ("0xb3", 6, "0xf", None, most), ("0xb3", 7, "0xf", ["0x0"], most)],
+        "block_hash STRING, log_index BIGINT, address STRING, topics ARRAY<STRING>, data STRING",
     )
-    amounts = spark.createDataFrame(
-        [("0xb1", 0, str(MAX256)), ("0xb1", 1, str(MAX256)), ("0xb2", 0, "7"), ("0xb3", 5, None)],
-        "block_hash STRING, log_index BIGINT, amount STRING",
-    )
-    got = {(r["probe_id"], r["emitter"]): (r["logs"], r["total_amount"]) for r in R.token_flows(matches, amounts).collect()}
+    got = {(r["probe_id"], r["emitter"]): (r["logs"], r["total_amount"]) for r in R.token_flows(probes, logs).collect()}
     assert got == {
         (1, "0xe"): (3, str(2 * MAX256 + 7)),
+        (3, "0xe"): (3, str(2 * MAX256 + 7)),
         (2, "0xe"): (1, str(MAX256)),
         (2, "0xf"): (1, None),
     }

@@ -7,11 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainweave.operators import entities as E
 from chainweave.sources import node as N
-from chainweave.sources.transports import HttpTransport, request_bucket, request_key
+from chainweave.sources.transports import HttpTransport, ReplayTransport, request_bucket, request_key
 
 
 def _replay_folder(spark, answers: dict[str, str]) -> dict:
@@ -83,3 +84,9 @@ def test_http_transport_reports_unreachable_node():
     transport = HttpTransport("http://127.0.0.1:9/", timeout=2)
     answers = transport.rpc([("eth_blockNumber", [])])
     assert answers[0][0] is None and answers[0][1].startswith("transport")
+
+
+def test_recorded_answers_must_be_in_a_mounted_folder():
+    assert ReplayTransport("file:///answers").folder == "/answers"
+    with pytest.raises(ValueError, match="mounted"):
+        ReplayTransport("s3a://bucket/answers")
