@@ -57,7 +57,7 @@ class CharacterMap:
 class Encoding:
     """Ids of one text and the byte span [start, end) of each piece in it."""
 
-    ids: list[int]
+    ids: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -119,11 +119,11 @@ class PieceEncoder:
     def spans(self, text: bytes, ids: list[int]) -> Encoding:
         """Project pieces through the source alignment to spans of the original bytes."""
         normal, source = self.normalise(text)
-        sizes = self.sizes[ids] if ids else np.zeros(0, np.int64)
-        if self.unknown in ids:
-            sizes = self._with_unknown(normal, ids)
+        pieces = np.array(ids, np.int32)
+        sizes = self._with_unknown(normal, ids) if (pieces == self.unknown).any() else self.sizes[pieces]
         ends = np.cumsum(sizes)
-        return Encoding(ids, source[ends - sizes], source[ends])
+        source = source.astype(np.int32)  # a text of 2 GB is more than a row can hold
+        return Encoding(pieces, source[ends - sizes], source[ends])
 
     def _with_unknown(self, normal: bytes, ids: list[int]) -> np.ndarray:
         """Sizes where an unknown piece runs up to the next known one."""
@@ -179,14 +179,14 @@ def encode_documents(docs: DataFrame, model_file: str, digest: bool = False) ->
                     out["decoded_sha256"] = [hashlib.sha256(t.encode()).hexdigest() for t in decoded]
                     out["n_covered"] = [int((p.ends - p.starts).sum()) for p in pieces]
                 else:
-                    out["ids"], out["decoded"] = ids, decoded
+                    out["ids"], out["decoded"] = [p.ids for p in pieces], decoded
                     out["starts"], out["ends"] = [p.starts for p in pieces], [p.ends for p in pieces]
                     out = out[["doc_id", "n_tokens", "ids", "starts", "ends", "decoded"]]
                 out["doc_id"] = out["doc_id"].astype("Int64")
                 yield out
 
     kept = "ids_sha256 string, decoded_sha256 string, n_covered long"
-    full = "ids array<int>, starts array<long>, ends array<long>, decoded string"
+    full = "ids array<int>, starts array<int>, ends array<int>, decoded string"
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, n_tokens long, {kept if digest else full}")
 
 
