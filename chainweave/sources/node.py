@@ -137,6 +137,14 @@ def block_numbers(spark: SparkSession, first: int, last: int) -> DataFrame:
     return spark.range(first, last + 1).select(F.col("id").alias("block_number"))
 
 
+def chain_head(options: dict) -> int:
+    """The number of the node's newest block (``eth_blockNumber``): one request, made where this is called."""
+    [(answer, error)] = transport_from_options(options).rpc([("eth_blockNumber", [])])
+    if error is not None:
+        raise RuntimeError(f"the node gave no newest block: {error}")
+    return int(json.loads(answer), 16)
+
+
 def scan_blocks(numbers: DataFrame, options: dict, batch_size: int = 20, partitions: int | None = None) -> DataFrame:
     """``eth_getBlockByNumber`` with full transactions, per block number."""
     return fetch_rpc(numbers, options, "eth_getBlockByNumber", _block_number_params, batch_size, partitions)

@@ -90,3 +90,10 @@ def test_recorded_answers_must_be_in_a_mounted_folder():
     assert ReplayTransport("file:///answers").folder == "/answers"
     with pytest.raises(ValueError, match="mounted"):
         ReplayTransport("s3a://bucket/answers")
+
+
+def test_chain_head_is_asked_from_the_node(spark):
+    options = _replay_folder(spark, {request_key("eth_blockNumber", []): '"0x11"'})
+    assert N.chain_head(options) == 17
+    with pytest.raises(RuntimeError, match="not found"):
+        N.chain_head(_replay_folder(spark, {request_key("other", []): '"0x1"'}))
