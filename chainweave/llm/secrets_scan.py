@@ -20,10 +20,17 @@ NAMES = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+")
 KINDS = ("assign", "access", "hex", "learned")
+#: Which of the 128 character numbers belong to a token.
+IN_TOKEN = np.array([bool(TOKEN.match(chr(i))) for i in range(128)])
 
 BEFORE, INSIDE, AFTER = 16, 32, 8
 LETTERS, WIDTH, FILTERS = 8, 5, 16
+#: Where the convolution lies wholly within the text before a candidate, within the candidate and within the text after it.
+PARTS = [(0, BEFORE - WIDTH + 1), (BEFORE, BEFORE + INSIDE - WIDTH + 1), (BEFORE + INSIDE, BEFORE + INSIDE + AFTER - WIDTH + 1)]
+#: Characters that are scored at once, and that texts are joined to.
+PIECE, GROUP = 1 << 13, 1 << 20
 SAMPLE = 3000
 RECALL = 0.95
 
@@ -42,19 +49,16 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that no fixed pattern touches."""
-    found = []
-    for run in LONG.finditer(text):
-        a, b = run.span()
-        if any(c.isdigit() for c in run[0]) and not any(s < b and a < e for s, e, _ in spans):
-            found.append((a, b))
-    return found
+def candidates(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values: every token, or what the fixed patterns leave of it."""
+    edges = np.flatnonzero(np.diff(free.astype(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
 
 
 def view(text: str, start: int, end: int) -> str:
-    """A candidate's fixed-width view: the text before it, its own characters and the text after it."""
-    inside = text[start : min(end, start + INSIDE)]
+    """The fixed-width view of at most 32 characters: the text before them, themselves and the text after them."""
+    end = min(end, start + INSIDE)
+    inside = text[start:end]
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + inside.ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
@@ -64,9 +68,27 @@ def _codes(views: list[str]) -> np.ndarray:
     return np.minimum(codes, 127).astype(np.int64).reshape(len(views), -1)
 
 
+def _peaks(work: np.ndarray, count: int, longest: int) -> list[np.ndarray]:
+    """Largest values by column of the next 1, 2, 4, ... rows, up to ``longest``, of the first ``count`` in ``work[0]``."""
+    peaks = [work[0, :count]]
+    while 2 ** len(peaks) <= longest:
+        last, half = peaks[-1], 2 ** (len(peaks) - 1)
+        peaks.append(np.maximum(last[:-half], last[half:], out=work[len(peaks), : len(last) - half]))
+    return peaks
+
+
+def _highest(peaks: list[np.ndarray], start: np.ndarray, length: int) -> np.ndarray:
+    """Largest values by column of the ``length`` rows from each ``start`` on."""
+    level = length.bit_length() - 1
+    found = peaks[level].take(start, axis=0, mode="clip")
+    if length > 2**level:
+        np.maximum(found, peaks[level].take(start + (length - 2**level), axis=0, mode="clip"), out=found)
+    return found
+
+
 @dataclass
 class CharacterNetwork:
-    """Character vectors, one convolution, the strongest response of each filter, a logistic output."""
+    """Character vectors, one convolution, the strongest response of each filter by part of the view, a logistic output."""
 
     vectors: np.ndarray
     filters: np.ndarray
@@ -83,23 +105,77 @@ class CharacterNetwork:
             rng.normal(0, 0.5, (128, LETTERS)),
             rng.normal(0, (WIDTH * LETTERS) ** -0.5, (WIDTH * LETTERS, FILTERS)),
             np.zeros(FILTERS),
-            np.zeros(FILTERS + 1),
+            np.zeros(len(PARTS) * FILTERS + 1),
         )
 
     def _forward(self, codes: np.ndarray):
         spots = np.lib.stride_tricks.sliding_window_view(codes, WIDTH, axis=1)
         patches = self.vectors[spots].reshape(*spots.shape[:2], -1)
         response = patches @ self.filters + self.bias
-        best = response.argmax(axis=1)
-        strongest = np.maximum(np.take_along_axis(response, best[:, None], 1)[:, 0], 0)
+        best = np.concatenate([a + response[:, a:b].argmax(axis=1) for a, b in PARTS], axis=1)
+        strongest = np.maximum(np.concatenate([response[:, a:b].max(axis=1) for a, b in PARTS], axis=1), 0)
         return spots, patches, best, strongest, strongest @ self.output[:-1] + self.output[-1]
 
     def logits(self, views: list[str]) -> np.ndarray:
         parts = [self._forward(_codes(views[i : i + 512]))[-1] for i in range(0, len(views), 512)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
+    def _calibrated(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * logits + self.offset, -50, 50)))
+
     def probability(self, views: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(views) + self.offset, -50, 50)))
+        return self._calibrated(self.logits(views))
+
+    def token_probability(self, codes: np.ndarray, free: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The highest probability among the views that start at each place of a candidate.
+
+        Equals ``probability`` of those views, but every place of the text passes
+        the convolution once, not once for each view that holds it.
+        """
+        blank, reach = ord(" "), INSIDE + AFTER
+        codes = np.pad(codes, (BEFORE, reach), constant_values=blank)
+        free = np.pad(free, (BEFORE, reach))
+        weights = self.filters.reshape(WIDTH, LETTERS, FILTERS)
+        tables, bias = (self.vectors @ weights).astype(np.float32), self.bias.astype(np.float32)
+        empty, output = bias + tables[:, blank].sum(0), self.output.astype(np.float32)
+        likely = np.zeros(len(starts))
+        work = np.empty((6, min(PIECE, len(codes)) + BEFORE + reach, FILTERS), np.float32)  # allocated once, as its pages cost more than the sums
+        for low in range(0, len(codes) - BEFORE - reach, PIECE):
+            high = min(low + PIECE, len(codes) - BEFORE - reach)
+            own = slice(np.searchsorted(ends, low, "right"), np.searchsorted(starts, high))
+            first = np.maximum(starts[own], low)
+            count = np.maximum(np.minimum(np.maximum(starts[own], ends[own] - INSIDE), high - 1) - first + 1, 0)
+            first, stop, owner = first[count > 0], ends[own][count > 0], np.arange(own.start, own.stop)[count > 0]
+            count = count[count > 0]
+            if not len(count):
+                continue
+            begins = np.cumsum(count) - count
+            at = np.repeat(first - begins, count) + np.arange(count.sum())
+            size = np.minimum(np.repeat(stop, count) - at, INSIDE)
+            here, token = codes[low : high + BEFORE + reach], free[low : high + BEFORE + reach]
+            n = len(here) - WIDTH + 1
+            rows, part = work[0, :n], work[-1, :n]
+            rows[:] = bias
+            for k in range(WIDTH):
+                rows += tables[k].take(here[k : k + n], axis=0, mode="clip", out=part)
+            at = at - low + BEFORE
+            before, within, after = (b - a for a, b in PARTS)
+            peaks = _peaks(work, n, max(before, after))
+            logits = np.maximum(_highest(peaks, at - BEFORE, before), 0) @ output[:FILTERS]
+            logits += np.maximum(_highest(peaks, at + size, after), 0) @ output[2 * FILTERS : -1] + output[-1]
+            rows[:], same = bias, np.ones(n, bool)
+            for k in range(WIDTH):
+                same &= token[k : k + n]
+                rows += tables[k].take(np.where(same, here[k : k + n], blank), axis=0, mode="clip", out=part)
+            peaks = _peaks(work, n, within)
+            for length in range(1, within + 1):
+                chosen = np.flatnonzero(np.minimum(size, within) == length)
+                if len(chosen):
+                    best = np.maximum(_highest(peaks, at[chosen], length), 0 if length == within else np.maximum(empty, 0))
+                    logits[chosen] += best @ output[FILTERS : 2 * FILTERS]
+            found = self._calibrated(logits)
+            likely[owner] = np.maximum(likely[owner], np.maximum.reduceat(found, begins))
+        return likely
 
     def train(self, views: list[str], labels: np.ndarray, rounds: int = 12, rate: float = 0.01, seed: int = 7) -> None:
         """Adam on the logistic loss, in shuffled batches of 128."""
@@ -115,13 +191,13 @@ class CharacterNetwork:
                 back = error[:, None] * self.output[:-1] * (strongest > 0)
                 rows = np.arange(len(batch))[:, None]
                 chosen = patches[rows, best]  # batch, filter, patch
-                to_patch = back[:, :, None] * self.filters.T
+                to_patch = back[:, :, None] * np.tile(self.filters, len(PARTS)).T
                 to_vectors = np.zeros_like(self.vectors)
                 np.add.at(to_vectors, spots[rows, best].reshape(-1), to_patch.reshape(-1, LETTERS))
                 slopes = [
                     to_vectors,
-                    np.einsum("bf,bfp->pf", back, chosen),
-                    back.sum(0),
+                    np.einsum("bf,bfp->pf", back, chosen).reshape(-1, len(PARTS), FILTERS).sum(1),
+                    back.sum(0).reshape(len(PARTS), FILTERS).sum(0),
                     np.append(strongest.T @ error, error.sum()),
                 ]
                 step += 1
@@ -138,19 +214,22 @@ class CharacterNetwork:
 
 
 def _examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Findings of the fixed patterns, and an ordinary word of every document."""
+    """Findings of the fixed patterns; the tokens next to them and one more of every document as ordinary ones."""
     for frame in frames:
         rows = []
         for text in frame["text"]:
-            for start, end, kind in base_spans(text):
+            spans = base_spans(text)
+            at = int(hashlib.md5(text[:64].encode("utf-8", "surrogatepass")).hexdigest()[:8], 16) % (len(text) + 1)
+            places = [text.rfind(" ", 0, at) + 1]
+            for start, end, kind in spans:
+                places += [text.rfind(" ", 0, max(start - 1, 0)) + 1, end]
                 if kind == "assign":  # the value alone, as other candidates are seen
                     start = ASSIGN.match(text, start).start(1)
                 rows.append((1, view(text, start, end)))
-            words = text.split(" ", 400)[:400]
-            at = int(hashlib.md5(text[:64].encode("utf-8", "surrogatepass")).hexdigest()[:8], 16) % len(words)
-            start = sum(map(len, words[:at])) + at
-            if words[at] and not rows[-1:] == [(1, view(text, start, start + len(words[at])))]:
-                rows.append((0, view(text, start, start + len(words[at]))))
+            for place in places:
+                word = TOKEN.search(text, place)
+                if word and not any(s < word.end() and word.start() < e for s, e, _ in spans):
+                    rows.append((0, view(text, *word.span())))
         yield pd.DataFrame(rows, columns=["label", "view"])
 
 
@@ -176,6 +255,29 @@ def learn_network(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL)
     return network
 
 
+def learned_spans(texts: list[str], base: list[list[Span]], network: CharacterNetwork) -> list[list[Span]]:
+    """Per text the candidates that the network takes for secrets."""
+    found: list[list[Span]] = [[] for _ in texts]
+    first = 0
+    while first < len(texts):
+        last, places, size = first, [], 0
+        while last < len(texts) and size < GROUP:
+            places.append(size)
+            size += len(texts[last]) + BEFORE
+            last += 1
+        codes = _codes([(" " * BEFORE).join(texts[first:last])])[0] if size > BEFORE * (last - first) else np.zeros(0, np.int64)
+        free = IN_TOKEN[codes]
+        for place, spans in zip(places, base[first:last]):
+            for start, end, _ in spans:
+                free[place + start : place + end] = False
+        starts, ends = candidates(free)
+        for i in np.flatnonzero(network.token_probability(codes, free, starts, ends) >= network.threshold):
+            text = int(np.searchsorted(places, starts[i], "right")) - 1
+            found[first + text].append((int(starts[i]) - places[text], int(ends[i]) - places[text], "learned"))
+        first = last
+    return found
+
+
 def _join(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
@@ -193,13 +295,7 @@ def scan_documents(docs: DataFrame, network: CharacterNetwork | None) -> DataFra
         for frame in frames:
             texts = list(frame["text"])
             base = [base_spans(t) for t in texts]
-            spots = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, base[i])]
-            spans = [list(s) for s in base]
-            if network and spots:
-                likely = network.probability([view(texts[i], a, b) for i, a, b in spots]) >= network.threshold
-                for (i, a, b), yes in zip(spots, likely):
-                    if yes:
-                        spans[i].append((a, b, "learned"))
+            spans = [s + more for s, more in zip(base, learned_spans(texts, base, network))] if network else base
             out = pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64")})
             for kind in KINDS[:3]:
                 out[f"n_{kind}"] = [sum(k == kind for _, _, k in s) for s in base]
