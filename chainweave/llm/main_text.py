@@ -31,6 +31,11 @@ NOTICE = re.compile(
     r"breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|respond|share|social|related|newsletter|subscribe|"
     r"complementary|contentinfo|search|pagination)(?:$|[\s_-])"
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Lists, tables and quotes, which belong to the text around them.
+PARTS = set("ul ol li dl dt dd pre blockquote figure figcaption table caption thead tbody tfoot tr td th".split())
+#: Scores of content and of the rest differ at least by this factor.
+APART = 3
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -41,24 +46,36 @@ class Block:
     path: tuple[str, ...]
     text: str
     hidden: bool
+    linked: bool = False  # most of it is link text
+
+    @property
+    def tags(self) -> list[str]:
+        return [name.partition(".")[0] for name in self.path]
 
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The texts between block tags, each with its root-to-leaf tag path."""
     stack: list[tuple[str, str, bool]] = []  # tag, name in paths, hidden
     parts: list[str] = []
-    at = 0
+    links: list[str] = []
+    at, in_link = 0, False
 
     def block() -> Iterator[Block]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        linked = 2 * len(SPACE.sub(" ", html.unescape("".join(links))).strip()) > len(text)
         parts.clear()
+        links.clear()
         if text:
-            yield Block(tuple(name for _, name, _ in stack), text, any(h for _, _, h in stack))
+            yield Block(tuple(name for _, name, _ in stack), text, any(h for _, _, h in stack), linked)
 
     while found := TOKEN.search(page, at):
         parts.append(page[at : found.start()])
+        if in_link:
+            links.append(parts[-1])
         at = found.end()
         closing, tag = found[1], (found[2] or "").lower()
+        if tag == "a":
+            in_link = not closing
         if not tag or tag in INLINE:
             continue
         if tag in VOID:
@@ -85,41 +102,71 @@ def text_blocks(page: str) -> Iterator[Block]:
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """Per tag path the fused ratio of text and of punctuation to its nodes, smoothed along the page."""
+    """Per tag path the fused ratio of text and of punctuation to its nodes, smoothed among neighbours under one parent."""
     length, marks, nodes = defaultdict(float), defaultdict(float), defaultdict(int)
     for b in blocks:
         length[b.path] += len(b.text)
         marks[b.path] += len(PUNCTUATION.findall(b.text))
         nodes[b.path] += 1
-    fused = np.array([length[b.path] / nodes[b.path] * (1 + marks[b.path] / nodes[b.path]) for b in blocks])
-    near = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
+    fused = {p: length[p] / n * (1 + marks[p] / n) for p, n in nodes.items()}
     total = defaultdict(float)
-    for b, score in zip(blocks, near):
-        total[b.path] += score / nodes[b.path]
+    for i, b in enumerate(blocks):
+        near = [x.path for x in blocks[max(0, i - 1) : i + 2] if x is not b and _paragraphs(x, b)]
+        total[b.path] += (fused[b.path] + sum(0.25 * (fused[p] - fused[b.path]) for p in near)) / nodes[b.path]
     return total
 
 
+def _paragraphs(x: Block, y: Block) -> bool:
+    return x.path[:-1] == y.path[:-1] and x.tags[-1:] == y.tags[-1:] == ["p"]
+
+
+def least_score(scores: list[float]) -> float:
+    """The lowest score of content: the scores' logarithms in two groups of least variance, or in one if the two lie close."""
+    values = np.sort(np.log1p(scores))
+    cuts = range(1, len(values))
+    cut = min(cuts, key=lambda i: values[:i].var() * i + values[i:].var() * (len(values) - i), default=0)
+    if not cut or values[cut:].mean() - values[:cut].mean() < np.log(APART):
+        cut = 0
+    return float(np.expm1(values[cut])) * (1 - 1e-9)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by one space, empty if there is none.
 
-    Paths that score at least the mean less one standard deviation hold content.
-    What lies beside such a path under the same parent (headings, lists, quotes)
-    belongs to the article as well; menus, notices and other hidden parts never do.
+    Tag paths in the upper of two groups of scores hold content.  Lists, tables
+    and quotes under the same parent belong to it unless they are mostly links,
+    and so do headings directly before it; menus, notices and other hidden parts
+    never do.
     """
     blocks = [b for b in text_blocks(page or "") if not b.hidden]
     for root in ("article", "main"):
-        if inside := [b for b in blocks if any(p.partition(".")[0] == root for p in b.path)]:
+        if inside := [b for b in blocks if root in b.tags]:
             blocks = inside
             break
-    if not blocks:
+    heading = [not HEADINGS.isdisjoint(b.tags) for b in blocks]
+    scored = [b for b, h in zip(blocks, heading) if not h and not b.linked] or [b for b, h in zip(blocks, heading) if not h] or blocks
+    if not scored:
         return ""
-    scores = path_scores(blocks)
-    best = max(scores, key=scores.__getitem__)
-    values = np.array(list(scores.values()))
-    chosen = {p for p, s in scores.items() if s >= values.mean() - values.std()} | {best}
-    leaves = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote"}
-    parents = {p[:-1] if p and p[-1].partition(".")[0] in leaves else p for p in chosen}
-    return " ".join(b.text for b in blocks if any(b.path[: len(p)] == p for p in parents))
+    scores = path_scores(scored)
+    least = least_score(list(scores.values()))
+    chosen = {p for p, score in scores.items() if score >= least}
+
+    def parent(b: Block) -> tuple[str, ...]:
+        depth = len(b.path)
+        while depth and b.tags[depth - 1] in PARTS | {"p"}:
+            depth -= 1
+        return b.path[:depth]
+
+    parents = {parent(b) for b in scored if b.path in chosen}
+    kept: list[str] = []
+    follows = False  # content comes next
+    for b, is_heading in zip(reversed(blocks), reversed(heading)):
+        if not is_heading or b.path in chosen:
+            beside = not b.linked and not PARTS.isdisjoint(b.tags[len(parent(b)) :]) and parent(b) in parents
+            follows = b.path in chosen or beside
+        if follows:
+            kept.append(b.text)
+    return " ".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
