@@ -12,6 +12,10 @@ and the parse step turns responses into rows of the landed tables' raw shape,
 so fetched data flows into the same ingest jobs as landed data, while rows
 with an ``error`` feed the retry ledger.  Fetch each key once and land the
 result: task retries and reused DataFrames would otherwise call the node again.
+
+With ``{"kind": "recorded", "answers": table}`` no node is asked: the requests
+are joined with a table of recorded answers (``key``, ``response``; one row per
+request key), so no task holds more than its own share of them.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from chainweave import schemas
 from chainweave.session import ship_package
-from chainweave.sources.transports import transport_from_options
+from chainweave.sources.transports import NOT_FOUND, request_key, transport_from_options
 
 FETCH_SCHEMA = "key STRING, request_key STRING, response STRING, error STRING, fetched_at TIMESTAMP"
 
@@ -40,8 +44,6 @@ def _rpc_fetcher(options: dict, method: str, params_of, batch_size: int):
     """mapInPandas function: ``key`` column in, one fetch row per key out."""
 
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from chainweave.sources.transports import request_key
-
         transport = transport_from_options(options)
         for frame in frames:
             keys = frame["key"].tolist()
@@ -65,8 +67,6 @@ def _rpc_fetcher(options: dict, method: str, params_of, batch_size: int):
 
 def _rest_fetcher(options: dict, path_of):
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from chainweave.sources.transports import request_key
-
         transport = transport_from_options(options)
         for frame in frames:
             keys = frame["key"].tolist()
@@ -91,13 +91,35 @@ def _spread(keys: DataFrame, partitions: int | None) -> DataFrame:
     return k.repartition(partitions) if partitions else k
 
 
+def _recorded(keys: DataFrame, answers: DataFrame, request_of) -> DataFrame:
+    """One fetch row per key from recorded answers; a request that was never recorded is not found."""
+
+    def requests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"key": frame["key"], "request_key": [request_of(k) for k in frame["key"]]})
+
+    asked = keys.mapInPandas(requests, "key STRING, request_key STRING")
+    found = answers.select(F.col("key").alias("request_key"), "response")
+    return asked.join(found, "request_key", "left").select(
+        "key",
+        "request_key",
+        "response",
+        F.when(F.col("response").isNull(), NOT_FOUND).alias("error"),
+        F.current_timestamp().alias("fetched_at"),
+    )
+
+
 def fetch_rpc(keys: DataFrame, options: dict, method: str, params_of, batch_size: int = 50, partitions: int | None = None) -> DataFrame:
     ship_package(keys.sparkSession)
+    if options.get("kind") == "recorded":
+        return _recorded(_spread(keys, partitions), options["answers"], lambda k: request_key(method, params_of(k)))
     return _spread(keys, partitions).mapInPandas(_rpc_fetcher(options, method, params_of, batch_size), FETCH_SCHEMA)
 
 
 def fetch_rest(keys: DataFrame, options: dict, path_of, partitions: int | None = None) -> DataFrame:
     ship_package(keys.sparkSession)
+    if options.get("kind") == "recorded":
+        return _recorded(_spread(keys, partitions), options["answers"], lambda k: request_key("GET", [path_of(k)]))
     return _spread(keys, partitions).mapInPandas(_rest_fetcher(options, path_of), FETCH_SCHEMA)
 
 

@@ -97,3 +97,16 @@ def test_chain_head_is_asked_from_the_node(spark):
     assert N.chain_head(options) == 17
     with pytest.raises(RuntimeError, match="not found"):
         N.chain_head(_replay_folder(spark, {request_key("other", []): '"0x1"'}))
+
+
+def test_recorded_answers_are_joined_not_read_by_each_task(spark):
+    answers = spark.createDataFrame(
+        [(request_key("eth_getTransactionByHash", ["0xa"]), '{"hash":"0xa"}'), (request_key("GET", ["/eth/v1/beacon/headers/7"]), "{}")],
+        "key string, response string",
+    )
+    options = {"kind": "recorded", "answers": answers}
+    fetched = N.fetch_transactions(spark.createDataFrame([("0xa",), ("0xb",), (None,)], "h string"), options, partitions=2)
+    assert {(r["key"], r["response"], r["error"]) for r in fetched.collect()} == {("0xa", '{"hash":"0xa"}', None), ("0xb", None, "not found")}
+    assert [r["t"]["hash"] for r in N.parse_transactions(fetched).collect()] == ["0xa"]
+    headers = N.scan_beacon_headers(spark.createDataFrame([("7",), ("8",)], "s string"), options)
+    assert {(r["key"], r["error"]) for r in headers.collect()} == {("7", None), ("8", "not found")}
