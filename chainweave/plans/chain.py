@@ -11,17 +11,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainweave.functions import quantities as q
 from chainweave.functions.identifiers import lower_id
 from chainweave.operators import addresses as A
 from chainweave.operators import entities as E
+from chainweave.operators import ledgers as Lg
 from chainweave.sources.landed import Landed
 
 
 class Chain:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, landed: Landed | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.landed = Landed(spark, data_dir)
+        self.landed = landed or Landed(spark, data_dir)
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -51,6 +53,49 @@ class Chain:
         raw = self.landed.receipts()
         return E.merged_receipts(raw.join(keys, lower_id("transactionHash") == keys["key"], "left_semi"))
 
+    def receipts_of(self, keys: DataFrame) -> DataFrame:
+        """The receipts of the transactions whose hash is among ``keys``."""
+        return E.receipts_table(self.merged_receipts_of(keys))
+
+    def logs_of(self, keys: DataFrame) -> DataFrame:
+        """The logs of the transactions whose hash is among ``keys``."""
+        return E.logs_table(self.merged_receipts_of(keys))
+
+    def addresses_of(self, keys: DataFrame) -> DataFrame:
+        """The state of the addresses among ``keys``, folded only from what names them.
+
+        A transaction counts if any landed copy of it names an address, because
+        its copies are merged before it is observed.
+        """
+
+        def naming(rows: DataFrame) -> DataFrame:
+            found = rows.join(keys, F.lower(rows["address"]) == keys["key"], "left_semi")
+            return found.select(F.lower("hash").alias("key")).distinct()
+
+        sent = self.landed.blocks().select(F.explode(F.arrays_zip("transactions.hash", "transactions.from", "transactions.to")).alias("t"))
+        parties = sent.select("t.hash", F.explode(F.array("t.from", "t.to")).alias("address"))
+        created = self.landed.receipts().select(F.col("transactionHash").alias("hash"), F.col("contractAddress").alias("address"))
+        states = self.landed.balances()
+        found = self.addresses_from(
+            self.transactions_of(naming(parties)),
+            self.receipts_of(naming(created)),
+            E.account_states_table(states.join(keys, lower_id("address") == keys["key"], "left_semi")),
+        )
+        return found.join(keys, found["address"] == keys["key"], "left_semi")
+
+    def ledger_of(self, keys: DataFrame) -> DataFrame:
+        """The ledger rows of the block numbers among ``keys``, counting only those blocks' rows."""
+        raw = self.landed.blocks()
+        hashes = raw.join(keys, q.quantity_bigint("number") == keys["key"], "left_semi").select(lower_id("hash").alias("key")).distinct()
+        receipts = self.landed.receipts()
+        inside = receipts.join(hashes, lower_id("blockHash") == hashes["key"], "left_semi")
+        ledger = Lg.block_sync_status(
+            self.blocks_of(hashes),
+            self.transactions_in(hashes),
+            self.receipts_of(inside.select(lower_id("transactionHash").alias("key")).distinct()),
+        )
+        return ledger.join(keys, ledger["block_number"] == keys["key"], "left_semi")
+
     @cached_property
     def withdrawals(self) -> DataFrame:
         return E.withdrawals_table(self.landed.blocks())
@@ -98,4 +143,9 @@ class Chain:
 
     @cached_property
     def addresses(self) -> DataFrame:
-        return A.address_state(self.observations, self.creations, self.account_states)
+        return self.addresses_from(self.transactions, self.receipts, self.account_states)
+
+    @staticmethod
+    def addresses_from(transactions: DataFrame, receipts: DataFrame, account_states: DataFrame) -> DataFrame:
+        """The address table of given typed tables."""
+        return A.address_state(A.address_observations(transactions), A.contract_creations(receipts), account_states)

@@ -21,7 +21,9 @@ from chainweave.operators import lookups as Lk
 from chainweave.operators import reports as R
 from chainweave.operators import topics as Tp
 from chainweave.operators.common import midpoint_timestamp, scalar_row
+from chainweave.plans import lookups as find
 from chainweave.plans.chain import Chain
+from chainweave.plans.store import Store, store_report
 from chainweave.session import run_dir, table_path
 
 
@@ -289,7 +291,7 @@ def address_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.search(chain.landed.probes(), chain.transactions, chain.blocks, chain.addresses)
+    return find.search(chain, chain.landed.probes())
 
 
 def nest_children_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,44 +301,33 @@ def nest_children_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    probes = chain.landed.probes()
-    return Lk.transaction_by_hash(probes, chain.transactions_of(Lk.wanted_keys(probes))).select(
-        "probe_id", "tx_hash", "block_number", "from_address", "to_address", "nonce", "value_hex", "max_fee_per_gas"
-    )
+    return find.transaction_by_hash(chain, chain.landed.probes())
 
 
 def receipt_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    probes = chain.landed.probes()
-    merged = chain.merged_receipts_of(Lk.wanted_keys(probes))
-    return Lk.receipt_by_hash(probes, E.receipts_table(merged), E.logs_table(merged))
+    return find.receipt_by_hash(chain, chain.landed.probes())
 
 
 def block_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    probes = chain.landed.probes()
-    keys = Lk.wanted_keys(probes)
-    return Lk.block_by_hash(probes, chain.blocks_of(keys), chain.transactions_in(keys))
+    return find.block_by_hash(chain, chain.landed.probes())
 
 
 def address_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.address_lookup(chain.landed.probes(), chain.addresses).select(
-        "probe_id", "address", "nonce", "is_contract", "last_seen", "balance"
-    )
+    return find.address_lookup(chain, chain.landed.probes())
 
 
 def get_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    keys = chain.landed.retries().where(F.col("data_type") != Lg.DATA_BLOB).select("block_or_slot")
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
-    return Lk.get_by_key(ledger, "block_number", keys).select("block_number", "tx_count", "processed")
+    retried = chain.landed.retries().where(F.col("data_type") != Lg.DATA_BLOB)
+    return find.ledger_by_number(chain, retried.select("block_or_slot"))
 
 
 def logs_by_transaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    probes = chain.landed.probes()
-    return Lk.logs_by_transaction(probes, E.logs_table(chain.merged_receipts_of(Lk.wanted_keys(probes))))
+    return find.logs_by_transaction(chain, chain.landed.probes())
 
 
 def receipts_by_sender_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,9 +335,7 @@ def receipts_by_sender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    chain = Chain(spark, data_dir)
-    top = Lk.highest_blocks(chain.blocks)
-    return Lk.recent_blocks(top, chain.transactions_in(top.select(F.col("block_hash").alias("key"))))
+    return find.recent_blocks(Chain(spark, data_dir))
 
 
 def list_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,6 +498,13 @@ def load_blobs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("slot", "blob_index", "kzg_commitment", "origin")
 
 
+def typed_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all typed tables of a folder's landed data and report what the store holds."""
+    store = Store(spark, run_dir(spark, "typed_store"))
+    store.load(Chain(spark, data_dir))
+    return store_report(store.newest())
+
+
 def delete_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     folder = run_dir(spark, "delete_by_key")
