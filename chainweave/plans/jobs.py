@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from chainweave import schemas
 from chainweave.operators import addresses as A
+from chainweave.operators import balances as B
 from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
 from chainweave.operators import loads as Ld
 from chainweave.operators import lookups as Lk
 from chainweave.operators import reports as R
 from chainweave.operators import topics as Tp
+from chainweave.operators import tracing as Tr
 from chainweave.operators.common import midpoint_timestamp, scalar_row
 from chainweave.plans import lookups as find
 from chainweave.plans.chain import Chain
@@ -677,6 +679,36 @@ def token_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.token_flows(chain.landed.probes(), chain.logs)
 
 
+def trace_funds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = Chain(spark, data_dir)
+    moves = Tr.transfers(chain.transactions, chain.receipts)
+    return Tr.trace_funds(moves, Tr.watched_addresses(chain.landed.probes()), run_dir(spark, "trace_funds"))
+
+
+def _typed(spark: SparkSession, chain: Chain, names: list[str], job: str) -> dict[str, DataFrame]:
+    """Typed tables that a job reads more than once, merged and written once."""
+    return _write_all_and_read(spark, {name: getattr(chain, name) for name in names}, run_dir(spark, job))
+
+
+def balance_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = Chain(spark, data_dir)
+    typed = _typed(spark, chain, ["transactions", "receipts", "account_states"], "balance_audit")
+    ledger = Lg.block_sync_status(chain.blocks, typed["transactions"], typed["receipts"])
+    ledger = _write_and_read(spark, ledger, run_dir(spark, "balance_audit"), "block_sync")
+    movements = B.balance_movements(typed["transactions"], typed["receipts"], chain.withdrawals, ledger)
+    return B.balance_audit(typed["account_states"], movements, ledger)
+
+
+def token_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = _typed(spark, Chain(spark, data_dir), ["logs"], "token_balances")["logs"]
+    return B.token_balances(logs, B.commonest_signature(logs))
+
+
+def fee_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = Chain(spark, data_dir)
+    return B.fee_history(chain.transactions, chain.receipts, chain.blocks)
+
+
 def label_forks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     return R.label_forks(chain.blocks, chain.landed.forks())
