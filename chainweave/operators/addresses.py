@@ -250,6 +250,14 @@ def touched_addresses(merged_receipts: DataFrame) -> DataFrame:
     )
 
 
+def touched_by(receipts: DataFrame, logs: DataFrame) -> DataFrame:
+    """``touched_addresses`` from the typed receipts and logs tables."""
+    parties = receipts.select("block_number", F.explode(F.array("from_address", "to_address")).alias("address"))
+    emitters = logs.select("tx_hash", "address").distinct().join(receipts.select("tx_hash", "block_number"), "tx_hash")
+    touched = parties.unionByName(emitters.select("block_number", "address"))
+    return touched.where(F.col("address").isNotNull() & (F.col("address") != ZERO_ADDRESS)).distinct()
+
+
 def account_state_asof(probes: DataFrame, account_states: DataFrame, bucket_blocks: int = 4096) -> DataFrame:
     """For each (block_number, address) probe, the address's newest state at or before the block.
 

@@ -73,11 +73,14 @@ def block_sync_patch(
 ) -> DataFrame:
     """Recompute the ledger rows of ``affected`` block numbers from stored counts.
 
-    Other rows are kept as they are.  ``patched`` marks the recomputed rows.
+    Only the transactions and receipts of those blocks are counted.  Other rows
+    are kept as they are.  ``patched`` marks the recomputed rows.
     """
     numbers = affected.select(F.col(affected.columns[0]).alias("block_number")).distinct()
+    retried = blocks.join(numbers, "block_number", "left_semi")
+    hashes = retried.select("block_hash")
     fresh = block_sync_status(
-        blocks.join(numbers, "block_number", "left_semi"), transactions, receipts
+        retried, transactions.join(hashes, "block_hash", "left_semi"), receipts.join(hashes, "block_hash", "left_semi")
     ).withColumn("patched", F.lit(True))
     kept = ledger.join(fresh.select("block_number"), "block_number", "left_anti").withColumn(
         "patched", F.lit(False)
