@@ -101,7 +101,11 @@ def normalize_blocks(raw: DataFrame) -> DataFrame:
 
 def blocks_table(raw: DataFrame) -> DataFrame:
     """One row per lower-cased block hash; sibling blocks at one number both stay."""
-    typed = normalize_blocks(raw)
+    return merge_blocks(normalize_blocks(raw))
+
+
+def merge_blocks(typed: DataFrame) -> DataFrame:
+    """The blocks of typed copies (``normalize_blocks``)."""
     counts = F.min(
         F.struct("row_fetched_at", "tx_count", "uncle_count", "withdrawal_count")
     ).alias("first_copy")
@@ -195,48 +199,57 @@ def landed_transactions(raw: DataFrame) -> DataFrame:
     return exploded.select("block_hash", "fetched_at", "block_number", "block_timestamp", *_typed_transaction(F.col("t")))
 
 
-def transactions_per_block(rows: DataFrame) -> DataFrame:
-    """One row per (transaction hash, block hash): copies of one block merged column
-    by column, with ``landed``, the first landing of that block's copy."""
-    return _merge(
-        rows,
-        ["tx_hash", "block_hash"],
-        ["block_number", "block_timestamp", *TX_FIELDS],
-        extra=[F.min("fetched_at").alias("landed")],
-    )
+PAYLOADS = ["input", "access_list"]
+HEADER_FIELDS = [c for c in TX_FIELDS if c not in PAYLOADS]
+TX_KEY = ["tx_hash", "block_hash"]
 
 
-def choose_transaction_copies(per_block: DataFrame, prefer: str = "landed") -> DataFrame:
-    """One row per transaction hash from its per-block copies.
+def merge_transaction_headers(copies: DataFrame, prefer: str = "landed") -> DataFrame:
+    """One row per transaction hash from typed copies (``landed_transactions``), without payloads.
 
-    A transaction in two sibling blocks keeps the copy of the block that landed
-    first (lowest hash on a tie), or with ``prefer="lowest_block"`` the block
-    with the lowest number, then hash.
+    Copies of one block are merged column by column.  A transaction in two
+    sibling blocks keeps the copy of the block that landed first (lowest hash on a
+    tie), or with ``prefer="lowest_block"`` the block with the lowest number, then
+    hash.  Both levels combine copies before they shuffle them.
     """
+    columns = ["block_number", "block_timestamp", *HEADER_FIELDS]
+    per_block = _merge(copies, TX_KEY, columns, extra=[F.min("fetched_at").alias("landed")])
     order = ["landed", "block_hash"] if prefer == "landed" else ["block_number", "block_hash", "landed"]
-    rest = [c for c in ["block_hash", "block_number", "block_timestamp"] if c not in order]
-    chosen = per_block.groupBy("tx_hash").agg(F.min(F.struct(*order, *rest, *TX_FIELDS)).alias("c"))
-    return chosen.select(
-        "tx_hash",
-        *[F.col(f"c.{name}").alias(name) for name in ["block_hash", "block_number", "block_timestamp", *TX_FIELDS]],
-    ).withColumn("input_bytes", _hex_bytes(F.col("input")))
+    rest = [c for c in columns if c not in order]
+    chosen = per_block.groupBy("tx_hash").agg(F.min(F.struct(*order, *rest)).alias("c"))
+    return chosen.select("tx_hash", *[F.col(f"c.{name}").alias(name) for name in ["block_hash", *columns]])
+
+
+def merge_transactions(copies: DataFrame, prefer: str = "landed") -> DataFrame:
+    """One row per transaction hash, payloads included (see ``merge_transaction_headers``).
+
+    Inputs reach hundreds of kilobytes, so they stay out of the choice between
+    blocks: they are merged per block, in one shuffle, and joined where they are.
+    A transaction without a hash gets no payload.
+    """
+    payloads = _merge(copies, TX_KEY, PAYLOADS)
+    merged = merge_transaction_headers(copies, prefer).join(payloads, TX_KEY, "left")
+    return merged.withColumn("input_bytes", _hex_bytes(F.col("input"))).select(*TRANSACTION_COLUMNS)
+
+
+def _landed_of(raw: DataFrame, only: DataFrame | None) -> DataFrame:
+    landed = landed_transactions(raw)
+    return landed if only is None else landed.join(only, landed["tx_hash"] == only["key"], "left_semi")
 
 
 def transactions_table(raw: DataFrame, prefer: str = "landed", only: DataFrame | None = None) -> DataFrame:
-    """One row per transaction hash (see ``choose_transaction_copies``).
+    """One row per transaction hash.
 
     With ``only`` (a ``key`` column of hashes) just those transactions' landed
     copies are decoded and merged; the hash is the merge key, so the rows are
     those of the whole table.
-
-    Both merge levels are aggregations with a map-side partial step, so a
-    transaction landed very many times costs one row per task before the
-    shuffle, however many copies of it there are.
     """
-    landed = landed_transactions(raw)
-    if only is not None:
-        landed = landed.join(only, landed["tx_hash"] == only["key"], "left_semi")
-    return choose_transaction_copies(transactions_per_block(landed), prefer)
+    return merge_transactions(_landed_of(raw, only), prefer)
+
+
+def transaction_headers(raw: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """``transactions_table`` without payloads, which are not even read."""
+    return merge_transaction_headers(_landed_of(raw, only))
 
 
 def withdrawals_table(raw: DataFrame) -> DataFrame:
@@ -547,7 +560,12 @@ def normalize_blob_rows(raw: DataFrame) -> DataFrame:
 
 def blobs_table(raw: DataFrame) -> DataFrame:
     """One row per (slot, blob index); repeated responses collapse."""
-    merged = _merge(normalize_blob_rows(raw), ["slot", "blob_index"], BLOB_FIELDS)
+    return merge_blobs(normalize_blob_rows(raw))
+
+
+def merge_blobs(copies: DataFrame) -> DataFrame:
+    """The blobs of typed copies (``normalize_blob_rows``)."""
+    merged = _merge(copies, ["slot", "blob_index"], BLOB_FIELDS)
     return merged.select(
         "slot",
         "blob_index",
@@ -567,9 +585,16 @@ def blobs_table(raw: DataFrame) -> DataFrame:
 
 def requested_slots(raw: DataFrame) -> DataFrame:
     """One row per requested slot with the largest blob count any copy listed."""
-    return raw.groupBy(q.quantity_bigint("slot").alias("slot")).agg(
-        F.max(_size0(F.col("data.index"))).alias("blob_count")
-    )
+    return merge_slots(normalize_slots(raw))
+
+
+def normalize_slots(raw: DataFrame) -> DataFrame:
+    """The slot and blob count of each landed response."""
+    return raw.select(q.quantity_bigint("slot").alias("slot"), _size0(F.col("data.index")).alias("blob_count"))
+
+
+def merge_slots(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("slot").agg(F.max("blob_count").alias("blob_count"))
 
 
 BEACON_HEADER_COLUMNS = [

@@ -300,3 +300,20 @@ def sibling_blocks(blocks: DataFrame, landed_transactions: DataFrame, ledger: Da
             "kept_hash",
         )
     )
+
+
+def reorg_replacements(blocks: DataFrame, landed_transactions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The transactions of dropped sibling blocks that the kept block at their number lacks.
+
+    Their receipts came from the dropped block and have to be fetched again.
+    """
+    kept = ledger.select("block_number", F.col("block_hash").alias("kept_hash"))
+    numbered = blocks.where(F.col("block_number").isNotNull()).select("block_hash", "block_number").join(kept, "block_number")
+    # Numbers with one block only have no dropped one, so just the siblings' transactions are compared.
+    dropped = numbered.where(F.col("block_hash") != F.col("kept_hash"))
+    listed = landed_transactions.select("tx_hash", "block_hash").where(F.col("tx_hash").isNotNull()).distinct()
+    lost = dropped.join(listed, "block_hash").withColumnRenamed("block_hash", "dropped_hash")
+    held = listed.join(dropped.select(F.col("kept_hash").alias("block_hash")).distinct(), "block_hash", "left_semi")
+    return lost.join(held.withColumnRenamed("block_hash", "kept_hash"), ["kept_hash", "tx_hash"], "left_anti").select(
+        "block_number", "kept_hash", "dropped_hash", "tx_hash"
+    )

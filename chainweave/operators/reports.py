@@ -293,22 +293,34 @@ def token_flows(probes: DataFrame, logs: DataFrame) -> DataFrame:
     return watched.join(totals, "word").select("probe_id", "emitter", "logs", "total_amount")
 
 
-BEFORE_ALL_FORKS = -(2**63)
+FORK_BUCKET_BLOCKS = 1 << 20
+NO_NUMBER = -1
 
 
-def label_forks(blocks: DataFrame, forks: DataFrame) -> DataFrame:
+def label_forks(blocks: DataFrame, forks: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
     """Each block labelled, per chain, with the latest named fork at or below it.
 
     Each fork covers the heights up to the next one of its chain; below the
-    first, and for blocks without a number, the name is NULL.
+    first, and for blocks without a number, the name is NULL.  ``lowest`` and
+    ``highest`` bound the block numbers.  Covered heights are cut into buckets, so
+    a block meets only the forks of its own bucket.
     """
-    start = forks.select("chain").distinct().select("chain", F.lit(BEFORE_ALL_FORKS).alias("height"), F.lit(None).cast("string").alias("fork_name"))
+    lowest, highest = (0, -1) if lowest is None else (lowest, highest)
+    unnamed = forks.select("chain").distinct().withColumns({"height": F.lit(None).cast("bigint"), "fork_name": F.lit(None).cast("string")})
     named = forks.where(F.col("height").isNotNull()).select("chain", "height", "fork_name")
-    in_order = Window.partitionBy("chain").orderBy("height", "fork_name")
-    spans = start.unionByName(named).withColumn("next_height", F.lead("height").over(in_order))
-    number = F.coalesce("block_number", F.lit(BEFORE_ALL_FORKS))
-    covers = (number >= F.col("height")) & (F.col("next_height").isNull() | (number < F.col("next_height")))
-    return blocks.select("block_hash", "block_number").join(spans, covers).select(
+    in_order = Window.partitionBy("chain").orderBy(F.col("height").asc_nulls_first(), "fork_name")
+    spans = unnamed.unionByName(named).withColumn("next_height", F.lead("height").over(in_order)).select(
+        "chain",
+        "fork_name",
+        F.greatest("height", F.lit(lowest)).alias("first"),
+        F.least(F.col("next_height") - 1, F.lit(highest)).alias("last"),
+    )
+    first_bucket, last_bucket = (F.floor(F.col(c) / FORK_BUCKET_BLOCKS) for c in ("first", "last"))
+    covered = spans.where("first <= last").withColumn("bucket", F.explode(F.sequence(first_bucket, last_bucket)))
+    unplaced = unnamed.select("chain", "fork_name", *[F.lit(NO_NUMBER).cast("bigint").alias(c) for c in ("first", "last", "bucket")])
+    number = F.coalesce("block_number", F.lit(NO_NUMBER))
+    rows = blocks.select("block_hash", "block_number").withColumn("bucket", F.floor(number / FORK_BUCKET_BLOCKS))
+    return rows.join(covered.unionByName(unplaced), "bucket").where(number.between(F.col("first"), F.col("last"))).select(
         "block_hash", "chain", "block_number", "fork_name"
     )
 

@@ -24,9 +24,16 @@ KEY_FIELDS = "hash STRING, transactionHash STRING, address STRING, blockNumber S
 
 
 def _is_json_object(c) -> F.Column:
-    """Whether the whole text is one JSON object; as the only element of a list, text after it is an error."""
-    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    """Whether the whole text is one JSON object.
+
+    The text is read as the first element of a list that ends in a mark of its
+    own.  Text that closes the list or adds elements moves or hides that mark.
+    """
+    mark = F.xxhash64(c).cast("string")
+    listed = F.concat(F.lit("["), c, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(listed, "array<map<string, string>>", {"allowSingleQuotes": "false"})
+    ends = F.get(parsed, F.lit(1))["mark"] == mark
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & ends, F.lit(False))
 
 
 def entity_key(topic, value) -> F.Column:
@@ -118,6 +125,7 @@ def decode_blocks(firsts: DataFrame) -> DataFrame:
 
 
 def decode_transactions(firsts: DataFrame) -> DataFrame:
+    """The transactions; the log gives them no block time (see ``with_block_times``)."""
     raw = earliest_per_key(firsts, schemas.TOPIC_TRANSACTION).select(
         "fetched_at", F.from_json("value", schemas.RAW_TRANSACTION).alias("t")
     )
@@ -131,6 +139,12 @@ def decode_transactions(firsts: DataFrame) -> DataFrame:
     return typed.select(*E.TRANSACTION_COLUMNS[:-1], E._hex_bytes(F.col("input")).alias("input_bytes"))
 
 
+def with_block_times(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Loaded transactions with the time of their block, where that is loaded too."""
+    times = blocks.select("block_hash", "block_timestamp")
+    return transactions.drop("block_timestamp").join(times, "block_hash", "left").select(*transactions.columns)
+
+
 def decode_receipts(firsts: DataFrame) -> DataFrame:
     """Receipts with their nested logs (see ``entities.merged_receipts``)."""
     return E.merged_receipts(_decoded(earliest_per_key(firsts, schemas.TOPIC_RECEIPT), schemas.RAW_RECEIPT_MESSAGE))
@@ -188,7 +202,9 @@ def decode_all(classified: DataFrame, firsts: DataFrame | None = None) -> dict[s
     """
     if firsts is None:
         firsts = earliest_messages(classified)
-    return {**decode_entities(firsts), "rejects": message_rejects(classified)}
+    tables = decode_entities(firsts)
+    tables["transactions"] = with_block_times(tables["transactions"], tables["blocks"])
+    return {**tables, "rejects": message_rejects(classified)}
 
 
 def topic_report(classified: DataFrame, loaded_counts: dict[str, int]) -> DataFrame:

@@ -33,9 +33,14 @@ class Chain:
     def transactions(self) -> DataFrame:
         return E.transactions_table(self.landed.blocks())
 
+    @cached_property
+    def transaction_headers(self) -> DataFrame:
+        """The transactions without their inputs and access lists, which are not read."""
+        return E.transaction_headers(self.landed.blocks())
+
     def transactions_of(self, keys: DataFrame) -> DataFrame:
-        """The transactions whose hash is among ``keys`` (a ``key`` column), found before any merge."""
-        return E.transactions_table(self.landed.blocks(), only=keys)
+        """The transactions whose hash is among ``keys`` (a ``key`` column), found before any merge, without payloads."""
+        return E.transaction_headers(self.landed.blocks(), only=keys)
 
     def transactions_in(self, keys: DataFrame) -> DataFrame:
         """Every transaction with a copy in the blocks whose hash is among ``keys``."""
@@ -135,7 +140,7 @@ class Chain:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return A.address_observations(self.transactions)
+        return A.address_observations(self.transaction_headers)
 
     @cached_property
     def creations(self) -> DataFrame:
@@ -143,7 +148,7 @@ class Chain:
 
     @cached_property
     def addresses(self) -> DataFrame:
-        return self.addresses_from(self.transactions, self.receipts, self.account_states)
+        return self.addresses_from(self.transaction_headers, self.receipts, self.account_states)
 
     @staticmethod
     def addresses_from(transactions: DataFrame, receipts: DataFrame, account_states: DataFrame) -> DataFrame:

@@ -284,7 +284,7 @@ def address_profile(addresses: DataFrame, first_seen: DataFrame, flows: DataFram
 def address_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     return address_profile(
-        chain.addresses, A.first_seen_addresses(chain.observations, chain.creations), R.value_flows(chain.transactions)
+        chain.addresses, A.first_seen_addresses(chain.observations, chain.creations), R.value_flows(chain.transaction_headers)
     )
 
 
@@ -298,7 +298,7 @@ def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_children_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lk.nest_children(chain.blocks, chain.transactions, chain.logs)
+    return Lk.nest_children(chain.blocks, chain.transaction_headers, chain.logs)
 
 
 def transaction_by_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def list_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_sync_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
     return _write_and_read(spark, ledger, run_dir(spark, "block_sync_status"), "block_sync")
 
 
@@ -360,9 +360,9 @@ def block_sync_patch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = midpoint_timestamp(raw_receipts, "fetched_at")
     early_receipts = E.receipts_table(E.merged_receipts(raw_receipts.where(F.col("fetched_at") < cut)))
     folder = run_dir(spark, "block_sync_patch")
-    stale = _write_and_read(spark, Lg.block_sync_status(chain.blocks, chain.transactions, early_receipts), folder, "block_sync")
+    stale = _write_and_read(spark, Lg.block_sync_status(chain.blocks, chain.transaction_headers, early_receipts), folder, "block_sync")
     affected = chain.landed.retries().where(F.col("data_type") != Lg.DATA_BLOB).select("block_or_slot")
-    patched = Lg.block_sync_patch(stale, chain.blocks, chain.transactions, chain.receipts, affected)
+    patched = Lg.block_sync_patch(stale, chain.blocks, chain.transaction_headers, chain.receipts, affected)
     return _write_and_read(spark, patched, folder, "block_sync_patched")
 
 
@@ -373,7 +373,7 @@ def slot_sync_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return Lg.retry_ledger(spark, chain.blocks, chain.transactions, chain.receipts)
+    return Lg.retry_ledger(spark, chain.blocks, chain.transaction_headers, chain.receipts)
 
 
 def block_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def block_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     cursor, head = Lg.number_bounds(chain.blocks)
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
     return Lg.pending_blocks(spark, ledger, cursor, head)
 
 
@@ -400,7 +400,7 @@ def replay_retries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "replay_retries")
     replayed = _write_and_read(
         spark,
-        Lg.replay_retries(chain.landed.retries(), chain.blocks, chain.transactions, chain.receipts, chain.blobs),
+        Lg.replay_retries(chain.landed.retries(), chain.blocks, chain.transaction_headers, chain.receipts, chain.blobs),
         folder,
         "replayed",
     )
@@ -409,10 +409,10 @@ def replay_retries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     retries = chain.landed.retries()
     still = [retries[k].eqNullSafe(remaining[k]) for k in keys]
     _write_and_read(spark, retries.join(remaining, still, "left_semi"), folder, "retries")
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
     affected = replayed.where(F.col("data_type") != Lg.DATA_BLOB).select("block_or_slot")
     _write_and_read(
-        spark, Lg.block_sync_patch(ledger, chain.blocks, chain.transactions, chain.receipts, affected), folder, "block_sync"
+        spark, Lg.block_sync_patch(ledger, chain.blocks, chain.transaction_headers, chain.receipts, affected), folder, "block_sync"
     )
     return replayed
 
@@ -430,16 +430,22 @@ def replay_blob_retries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def reorg_replacements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = Chain(spark, data_dir)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
+    return Lg.reorg_replacements(chain.blocks, E.landed_transactions(chain.landed.blocks()), ledger)
+
+
 def sibling_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
     return Lg.sibling_blocks(chain.blocks, E.landed_transactions(chain.landed.blocks()), ledger)
 
 
 def completeness_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    ledger = Lg.block_sync_status(chain.blocks, chain.transactions, chain.receipts)
-    replayed = Lg.replay_retries(chain.landed.retries(), chain.blocks, chain.transactions, chain.receipts, chain.blobs)
+    ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)
+    replayed = Lg.replay_retries(chain.landed.retries(), chain.blocks, chain.transaction_headers, chain.receipts, chain.blobs)
     return Lg.completeness_report(chain.blocks, ledger, replayed)
 
 
@@ -646,7 +652,7 @@ def identifier_quality_report_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def precompile_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.precompile_calls(Chain(spark, data_dir).transactions)
+    return R.precompile_calls(Chain(spark, data_dir).transaction_headers)
 
 
 def selector_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -654,7 +660,7 @@ def selector_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.value_totals(Chain(spark, data_dir).transactions)
+    return R.value_totals(Chain(spark, data_dir).transaction_headers)
 
 
 def event_signatures_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,7 +668,7 @@ def event_signatures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.address_daily_activity(Chain(spark, data_dir).transactions)
+    return R.address_daily_activity(Chain(spark, data_dir).transaction_headers)
 
 
 def logs_for_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -681,7 +687,7 @@ def token_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_funds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    moves = Tr.transfers(chain.transactions, chain.receipts)
+    moves = Tr.transfers(chain.transaction_headers, chain.receipts)
     return Tr.trace_funds(moves, Tr.watched_addresses(chain.landed.probes()), run_dir(spark, "trace_funds"))
 
 
@@ -692,10 +698,10 @@ def _typed(spark: SparkSession, chain: Chain, names: list[str], job: str) -> dic
 
 def balance_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    typed = _typed(spark, chain, ["transactions", "receipts", "account_states"], "balance_audit")
-    ledger = Lg.block_sync_status(chain.blocks, typed["transactions"], typed["receipts"])
+    typed = _typed(spark, chain, ["transaction_headers", "receipts", "account_states"], "balance_audit")
+    ledger = Lg.block_sync_status(chain.blocks, typed["transaction_headers"], typed["receipts"])
     ledger = _write_and_read(spark, ledger, run_dir(spark, "balance_audit"), "block_sync")
-    movements = B.balance_movements(typed["transactions"], typed["receipts"], chain.withdrawals, ledger)
+    movements = B.balance_movements(typed["transaction_headers"], typed["receipts"], chain.withdrawals, ledger)
     return B.balance_audit(typed["account_states"], movements, ledger)
 
 
@@ -706,12 +712,12 @@ def token_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return B.fee_history(chain.transactions, chain.receipts, chain.blocks)
+    return B.fee_history(chain.transaction_headers, chain.receipts, chain.blocks)
 
 
 def label_forks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return R.label_forks(chain.blocks, chain.landed.forks())
+    return R.label_forks(chain.blocks, chain.landed.forks(), *Lg.number_bounds(chain.blocks))
 
 
 def label_finality_job(spark: SparkSession, data_dir: str) -> DataFrame:

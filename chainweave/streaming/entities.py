@@ -1,11 +1,12 @@
 """Streaming upkeep of the typed entity tables and the address table.
 
-The batch builders in ``operators.entities`` merge copies of a key with
-order-free aggregates (first non-NULL value in landing order, list sizes of the
-earliest copy), so the same builders run unchanged as streaming aggregations:
-the state store holds one merged row per key and each micro-batch emits the
-keys it changed.  Results therefore equal the batch tables over everything
-landed so far, whatever the batch boundaries, arrival order or restarts.
+Blocks, transactions and blobs are typed as they land and appended; no state is
+kept for them, so payloads are stored once, in the tables.  Copies are merged by
+the batch builders of ``operators.entities`` when a table is read, which gives
+the batch tables over everything landed so far, whatever the batch boundaries,
+arrival order or restarts.  ``compact`` keeps the cost of reading near the size
+of the table.  The address table is a streaming aggregation with one small row
+of state per address.
 """
 
 from __future__ import annotations
@@ -19,36 +20,50 @@ from chainweave.operators import addresses as A
 from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
 from chainweave.operators import topics as Tp
-from chainweave.streaming.common import current_rows, landing_stream, run_available, updates_sink
+from chainweave.streaming.common import (
+    batch_sink,
+    current_rows,
+    distinct_copies,
+    landing_stream,
+    run_available,
+    snapshot,
+    written_rows,
+)
 
 BLOCKS = "blocks"
-TX_PER_BLOCK = "transactions_per_block"
+TRANSACTIONS = "transactions"
 BLOBS = "blobs"
 SLOTS = "requested_slots"
 ADDRESSES = "addresses"
 
 
-def _update_writer(df: DataFrame, out_dir: str, table: str, checkpoint_dir: str):
+# The landing time of each appended table's copies, by which they are merged.
+LANDED = {BLOCKS: "row_fetched_at", TRANSACTIONS: "fetched_at", BLOBS: "fetched_at", SLOTS: None}
+
+
+def _writer(df: DataFrame, out_dir: str, table: str, checkpoint_dir: str, mode: str = "append"):
     return (
-        df.writeStream.outputMode("update")
-        .foreachBatch(updates_sink(out_dir, table))
+        df.writeStream.outputMode(mode)
+        .foreachBatch(batch_sink(out_dir, table))
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{table}")
-        .queryName(f"update_{table}")
+        .queryName(f"{mode}_{table}")
     )
 
 
+def compact(spark: SparkSession, out_dir: str, table: str) -> int | None:
+    """Write the distinct copies of an appended table once more, for later reads to start from."""
+    return snapshot(spark, out_dir, table, lambda *where: distinct_copies(*where, landed=LANDED[table]))
+
+
 # --- blocks and transactions ---------------------------------------------------
 
 
 def block_writers(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
-    """Two update-mode queries over landed block responses: the merged blocks and
-    the per-block merged transactions."""
+    """Two queries over landed block responses: the typed blocks and their typed transactions."""
     raw = landing_stream(spark, landing_dir, schemas.NODE_BLOCKS, max_files_per_trigger)
-    blocks = E.blocks_table(raw)
-    per_block = E.transactions_per_block(E.landed_transactions(raw))
     return [
-        _update_writer(blocks, out_dir, BLOCKS, checkpoint_dir),
-        _update_writer(per_block, out_dir, TX_PER_BLOCK, checkpoint_dir),
+        _writer(E.normalize_blocks(raw), out_dir, BLOCKS, checkpoint_dir),
+        _writer(E.landed_transactions(raw), out_dir, TRANSACTIONS, checkpoint_dir),
     ]
 
 
@@ -57,11 +72,11 @@ def run_block_streams(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 
 def current_blocks(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_rows(spark, out_dir, BLOCKS, ["block_hash"])
+    return E.merge_blocks(written_rows(spark, out_dir, BLOCKS))
 
 
 def current_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return E.choose_transaction_copies(current_rows(spark, out_dir, TX_PER_BLOCK, ["tx_hash", "block_hash"]))
+    return E.merge_transactions(written_rows(spark, out_dir, TRANSACTIONS))
 
 
 # --- blob sidecars and the slot ledger ---------------------------------------------
@@ -70,8 +85,8 @@ def current_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
 def blob_writers(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
     raw = landing_stream(spark, landing_dir, schemas.BEACON_SIDECARS, max_files_per_trigger)
     return [
-        _update_writer(E.blobs_table(raw), out_dir, BLOBS, checkpoint_dir),
-        _update_writer(E.requested_slots(raw), out_dir, SLOTS, checkpoint_dir),
+        _writer(E.normalize_blob_rows(raw), out_dir, BLOBS, checkpoint_dir),
+        _writer(E.normalize_slots(raw), out_dir, SLOTS, checkpoint_dir),
     ]
 
 
@@ -80,12 +95,12 @@ def run_blob_streams(spark: SparkSession, landing_dir: str, out_dir: str, checkp
 
 
 def current_blobs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_rows(spark, out_dir, BLOBS, ["slot", "blob_index"])
+    return E.merge_blobs(written_rows(spark, out_dir, BLOBS))
 
 
 def current_slot_sync(spark: SparkSession, out_dir: str) -> DataFrame:
     """The slot ledger from the requested slots and the blobs stored so far."""
-    slots = current_rows(spark, out_dir, SLOTS, ["slot"])
+    slots = E.merge_slots(written_rows(spark, out_dir, SLOTS))
     return Lg.slot_sync_status(slots, current_blobs(spark, out_dir))
 
 
@@ -129,7 +144,7 @@ STREAM_ADDRESS_COLUMNS = ["address", "nonce", "is_contract", "last_seen", "balan
 def address_writer(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
     """One update-mode aggregation keeping the address table current."""
     messages = landing_stream(spark, landing_dir, schemas.TOPIC_MESSAGES, max_files_per_trigger)
-    return _update_writer(A.fold_addresses(message_fold_input(messages)), out_dir, ADDRESSES, checkpoint_dir)
+    return _writer(A.fold_addresses(message_fold_input(messages)), out_dir, ADDRESSES, checkpoint_dir, "update")
 
 
 def run_address_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:

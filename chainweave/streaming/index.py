@@ -112,5 +112,6 @@ def index_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def loaded_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """One entity table as loaded by all batches so far."""
-    return read_batches(spark, out_dir, table).drop("batch_id")
+    """One entity table as loaded by all batches so far; blocks may load after their transactions."""
+    rows = read_batches(spark, out_dir, table).drop("batch_id")
+    return Tp.with_block_times(rows, loaded_table(spark, out_dir, "blocks")) if table == "transactions" else rows

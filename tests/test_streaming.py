@@ -32,6 +32,11 @@ def _land_and_run(spark, sf_dir, table, order, run):
     return out
 
 
+def _state_folders(out):
+    checkpoints = os.path.join(os.path.dirname(out), "checkpoints")
+    return [path for path, folders, _ in os.walk(checkpoints) if os.path.basename(path) == "state"]
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -44,9 +49,13 @@ def test_stream_blocks_equal_batch(spark, sf_small):
     cols = jobs.INGEST_BLOCK_COLUMNS
     assert _rows(SE.current_blocks(spark, out).select(*cols)) == _rows(jobs.ingest_node_blocks_job(spark, sf_small).select(*cols))
     tx_cols = jobs.EXPLODED_TX_COLUMNS
-    assert _rows(SE.current_transactions(spark, out).select(*tx_cols)) == _rows(
-        jobs.explode_transactions_job(spark, sf_small).select(*tx_cols)
-    )
+    transactions = _rows(jobs.explode_transactions_job(spark, sf_small).select(*tx_cols))
+    assert _rows(SE.current_transactions(spark, out).select(*tx_cols)) == transactions
+    # A compacted table gives the same rows from fewer copies, and later batches go on top.
+    assert SE.compact(spark, out, SE.TRANSACTIONS) is not None and SE.compact(spark, out, SE.BLOCKS) is not None
+    assert _rows(SE.current_transactions(spark, out).select(*tx_cols)) == transactions
+    assert _rows(SE.current_blocks(spark, out).select(*cols)) == _rows(jobs.ingest_node_blocks_job(spark, sf_small).select(*cols))
+    assert _state_folders(out) == [], "typed rows are appended without state"
 
 
 def test_stream_blobs_equal_batch(spark, sf_small):
@@ -57,6 +66,7 @@ def test_stream_blobs_equal_batch(spark, sf_small):
     cols = ["slot", "blob_index", "blob_bytes", "kzg_commitment"]
     assert _rows(SE.current_blobs(spark, out).select(*cols)) == _rows(jobs.ingest_blob_sidecars_job(spark, sf_small).select(*cols))
     assert _rows(SE.current_slot_sync(spark, out)) == _rows(jobs.slot_sync_status_job(spark, sf_small))
+    assert _state_folders(out) == []
 
 
 def test_stream_index_equals_batch_load(spark, sf_small):
@@ -69,6 +79,7 @@ def test_stream_index_equals_batch_load(spark, sf_small):
     assert loaded.count() == loaded.select("tx_hash").distinct().count()
     batch_dir = os.path.join(tempfile.mkdtemp(prefix="batch-index-"), "tables")
     jobs.index_topic_log(spark, read_landed(spark, sf_small, "topic_messages"), batch_dir)
+    assert SI.loaded_table(spark, out, "transactions").where("block_timestamp IS NOT NULL").count() > 0
     for table in ("receipts", "logs", "account_states", "transactions"):
         streamed = SI.loaded_table(spark, out, table)
         batch = spark.read.parquet(os.path.join(batch_dir, table)).select(*streamed.columns)
@@ -110,6 +121,6 @@ def test_snapshot_then_more_batches(spark, sf_small, scratch):
     SC.write_batch(spark.createDataFrame([("0xa", 2, 11)], "k STRING, v BIGINT, w BIGINT"), out, "t", 1)
     # A replay of batch 1 writes a new attempt; the latest committed attempt wins.
     SC.write_batch(spark.createDataFrame([("0xa", 3, 12)], "k STRING, v BIGINT, w BIGINT"), out, "t", 1)
-    assert SC.snapshot(spark, out, "t", ["k"]) == 1
+    assert SC.snapshot(spark, out, "t", lambda *where: SC.current_rows(*where, ["k"])) == 1
     SC.write_batch(spark.createDataFrame([("0xc", 4, 13)], "k STRING, v BIGINT, w BIGINT"), out, "t", 2)
     assert _rows(SC.current_rows(spark, out, "t", ["k"])) == [("0xa", 3, 12), ("0xb", 1, 20), ("0xc", 4, 13)]
