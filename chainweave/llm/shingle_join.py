@@ -8,7 +8,7 @@ n-grams spread (the suffix), before their texts are compared, once per pair.
 
 Groups of near copies would still give a number of pairs that grows with their
 square, while their links only decide who belongs together.  So documents that
-share a prefix n-gram are first compared with one of them, and only documents
+share a prefix n-gram are first compared with a few of them, and only documents
 that this leaves in different groups are paired.  Nothing is capped: every pair
 that could still join two groups is compared.
 """
@@ -31,6 +31,8 @@ from chainweave.llm.tables import Workspace, read_table
 COUNT_BITS, STRIPS = 23, 256
 SPREAD, MOST = 512, 2**15 - 1
 PARITY_WORDS = SPREAD // 64
+# More rounds and longer leads only save pairs; neither changes a result.
+STAR_ROUNDS, LEAD = 6, 16
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,9 @@ def set_identity(grams: np.ndarray) -> int:
     return mixed - (mixed >> 63 << 64)
 
 
-def differing(a: str, b: str) -> Column:
+def differing(a: Column, b: Column) -> Column:
     """At least so many n-grams are in only one of two sets: cells whose counts differ in parity."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_WORDS)), F.lit(0))
 
 
 def _cell(grams: np.ndarray) -> np.ndarray:
@@ -192,6 +194,11 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     def fits(small: Column, large: Column) -> Column:
         return small * 100 >= large * like.percent
 
+    def alike(size_a: Column, size_b: Column, parity_a: Column, parity_b: Column) -> Column:
+        """Whether two sets can be linked by their sizes and how their n-grams spread."""
+        small, large = F.least(size_a, size_b), F.greatest(size_a, size_b)
+        return fits(small, large) & (differing(parity_a, parity_b) <= small + large - 2 * like.needed(small, large))
+
     # Each document is first compared with two others: the first in order, and the one with which it shares most.
     one = F.struct("node", "size")
     placed = shared.withColumns({"first": F.min(one).over(in_gram), "last": F.max(one).over(in_gram)})
@@ -207,26 +214,60 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     groups = components(work.keep(_verified(stars, nodes, texts, like)), work)
 
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
-    grouped = grouped.withColumn("several", several).filter("several").select("gram", "node", "size", "at", "component")
-    grouped = work.keep(grouped.join(nodes.select("node", "parity"), "node"))
-    columns = "node", "size", "at", "component", "parity"
+    def apart() -> DataFrame:
+        """The n-grams that documents of different groups share, with those documents."""
+        named = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
+        named = named.withColumn("several", several).filter("several").drop("several")
+        return work.keep(named.join(nodes.select("node", "parity"), "node"))
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The groups after adding ``links``."""
+        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), work)
+
+    grouped = apart()
+    for attempt in range(STAR_ROUNDS):
+        # Families of edited copies stay in parts when some are too far from the one they met, so each meets another one.
+        key = F.struct(F.xxhash64(F.lit(attempt), "node").alias("key"), "node", "size", "component", "parity")
+        met = grouped.withColumns({"self": key, "first": F.min(key).over(in_gram)})
+        elsewhere = F.min(F.when(F.col("component") != F.col("first.component"), F.col("self"))).over(in_gram)
+        met = met.withColumn("second", elsewhere)
+        met = met.withColumn("other", F.when(F.col("first.component") != F.col("component"), F.col("first")).otherwise(F.col("second")))
+        pairs = (
+            met.filter(alike(F.col("size"), F.col("other.size"), F.col("parity"), F.col("other.parity")))
+            .groupBy("node", F.col("other.node").alias("other"))
+            .agg(F.count("*").alias("grams"))
+            .groupBy("node")
+            .agg(F.max_by("other", F.struct("grams", "other")).alias("other"))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            .distinct()
+        )
+        more = work.keep(_verified(pairs, nodes, texts, like))
+        if more.isEmpty():
+            break
+        groups = joined(more)
+        grouped = apart()
+
+    # A pair is made at the first n-gram that both have among their first ones, not at each that they share.
+    leads = grouped.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("at", "gram"))).alias("lead"))
+    leads = leads.select("node", F.slice("lead.gram", 1, LEAD).alias("lead"))
+    grouped = work.keep(grouped.join(leads, "node"))
+    columns = "node", "size", "at", "component", "parity", "lead"
     one, two = (grouped.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     # Both sets order their n-grams alike, so at the first one in common this many can follow.
     most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    needed = like.needed(small, large)
-    near = differing("parity_a", "parity_b") <= small + large - 2 * needed
+    enough = most >= like.needed(F.col("size_a"), F.col("size_b"))
+    near = alike(*(F.col(c) for c in ("size_a", "size_b", "parity_a", "parity_b")))
+    made_here = F.coalesce(F.get(F.array_intersect("lead_a", "lead_b"), F.lit(0)) == F.col("gram"), F.lit(True))
     rest = (
         one.join(two, "gram")
-        .filter((F.col("component_a") < F.col("component_b")) & fits(small, large) & (most >= needed) & near)
+        .filter((F.col("component_a") < F.col("component_b")) & enough & near & made_here)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
     more = work.keep(_verified(rest, nodes, texts, like))
-    if more.limit(1).count():
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), work)
+    if not more.isEmpty():
+        groups = joined(more)
 
     named = sets.select("doc_id", "doc", "tie", "size", "node").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))

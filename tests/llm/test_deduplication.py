@@ -72,21 +72,27 @@ def test_repeated_strings_go(spark, rows):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
 
 
-def test_near_duplicate_groups_match_all_pairs(spark, rows):
-    like = Likeness(3, 80)
+def _groups_by_all_pairs(rows, words, percent):
+    """Per row: doc_id, number of n-grams and the least doc_id reached by links."""
     sets = []
     for _, text, *_ in rows:
-        words = [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(text or "")]
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        found = [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(text or "")]
+        sets.append({tuple(found[i : i + words]) for i in range(max(1, len(found) - words + 1))} if found else set())
     group = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 80 * len(sets[a] | sets[b]):
+        if shared and 100 * shared >= percent * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     expected = []
     for i, (doc_id, *_) in enumerate(rows):
         ids = [rows[j][0] for j in range(len(rows)) if group[j] == group[i] and rows[j][0] is not None]
         expected.append((doc_id, len(sets[i]), min(ids, default=None)))
+    return expected
+
+
+def test_near_duplicate_groups_match_all_pairs(spark, rows):
+    like = Likeness(3, 80)
+    expected = _groups_by_all_pairs(rows, 3, 80)
     docs = spark.createDataFrame(rows, SCHEMA)
     got = near_duplicate_groups(docs, like).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
@@ -95,6 +101,26 @@ def test_near_duplicate_groups_match_all_pairs(spark, rows):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, _, least in expected if k == least}
 
 
+def test_edited_copies_around_one_passage(spark):
+    """Invented families: copies edited so much that only some pairs link, and short texts around a passage they share."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    passage = rng.choices(words, k=25)
+    texts = [" ".join([*rng.choices(words, k=rng.randint(0, 8)), *passage, *rng.choices(words, k=rng.randint(0, 4))]) for _ in range(120)]
+    for size in (60, 200):
+        base = rng.choices(words, k=size)
+        for _ in range(60):
+            edited = list(base)
+            for i in rng.sample(range(size), size // 25 + rng.randint(0, size // 40)):
+                edited[i] = rng.choice(words)
+            texts.append(" ".join(edited))
+    rows = [(i, text, None, None) for i, text in enumerate(texts)]
+    expected = _groups_by_all_pairs(rows, 3, 80)
+    assert 20 < len({least for *_, least in expected}) < len(rows) - 40
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), Likeness(3, 80)).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_digest_index_keeps_the_first_of_equal_texts(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     index = DigestIndex(spark, "seen_texts_test", 4)
