@@ -32,7 +32,7 @@ COUNT_BITS, STRIPS = 23, 256
 SPREAD, MOST = 512, 2**15 - 1
 PARITY_WORDS = SPREAD // 64
 # More rounds and longer leads only save pairs; neither changes a result.
-STAR_ROUNDS, LEAD = 6, 16
+STAR_ROUNDS, LEAD = 4, 16
 
 
 @dataclass(frozen=True)
@@ -214,9 +214,12 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     groups = components(work.keep(_verified(stars, nodes, texts, like)), work)
 
-    def apart() -> DataFrame:
-        """The n-grams that documents of different groups share, with those documents."""
-        named = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    def apart(rows: DataFrame) -> DataFrame:
+        """Of shared n-grams those that documents of different groups share, with all their documents.
+
+        Groups only grow, so the next call can start from what this one leaves.
+        """
+        named = rows.select("gram", "node", "size", "at").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
         named = named.withColumn("several", several).filter("several").drop("several")
         return work.keep(named.join(nodes.select("node", "parity"), "node"))
@@ -225,7 +228,7 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
         """The groups after adding ``links``."""
         return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), work)
 
-    grouped = apart()
+    grouped = apart(shared)
     for attempt in range(STAR_ROUNDS):
         # Families of edited copies stay in parts when some are too far from the one they met, so each meets another one.
         key = F.struct(F.xxhash64(F.lit(attempt), "node").alias("key"), "node", "size", "component", "parity")
@@ -246,7 +249,7 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
         if more.isEmpty():
             break
         groups = joined(more)
-        grouped = apart()
+        grouped = apart(grouped)
 
     # A pair is made at the first n-gram that both have among their first ones, not at each that they share.
     leads = grouped.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("at", "gram"))).alias("lead"))
