@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainweave.functions import identifiers as ids
 from chainweave.functions import quantities as q
+from chainweave.operators.common import scalar_row
 
 DECODED_TX_COLUMNS = {"nonce": "nonce", "value": "value", "gas": "gas", "gas_price": "gasPrice"}
 
@@ -297,14 +298,14 @@ FORK_BUCKET_BLOCKS = 1 << 20
 NO_NUMBER = -1
 
 
-def label_forks(blocks: DataFrame, forks: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
+def label_forks(blocks: DataFrame, forks: DataFrame) -> DataFrame:
     """Each block labelled, per chain, with the latest named fork at or below it.
 
     Each fork covers the heights up to the next one of its chain; below the
-    first, and for blocks without a number, the name is NULL.  ``lowest`` and
-    ``highest`` bound the block numbers.  Covered heights are cut into buckets, so
-    a block meets only the forks of its own bucket.
+    first, and for blocks without a number, the name is NULL.  Covered heights are
+    cut into buckets, so a block meets only the forks of its own bucket.
     """
+    lowest, highest = scalar_row(blocks, F.min("block_number"), F.max("block_number"))
     lowest, highest = (0, -1) if lowest is None else (lowest, highest)
     unnamed = forks.select("chain").distinct().withColumns({"height": F.lit(None).cast("bigint"), "fork_name": F.lit(None).cast("string")})
     named = forks.where(F.col("height").isNotNull()).select("chain", "height", "fork_name")

@@ -42,7 +42,7 @@ def test_fork_labels_need_no_nested_loop(spark):
         for block, number in blocks for chain in "abc"
     }
     table = spark.createDataFrame(blocks, "block_hash string, block_number bigint")
-    found = R.label_forks(table, spark.createDataFrame(forks, "chain string, fork_name string, height bigint"), 0, 8_999_999)
+    found = R.label_forks(table, spark.createDataFrame(forks, "chain string, fork_name string, height bigint"))
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
     assert "NestedLoop" not in _plan(found) and "Cartesian" not in _plan(found)
 
