@@ -257,11 +257,6 @@ def quantity_decimal_text(c) -> Column:
     )
 
 
-def beacon_bigint(c) -> Column:
-    """Beacon quantities are decimal text; hex is accepted too for robustness."""
-    return quantity_bigint(c)
-
-
 # --- exact sums of wei ---------------------------------------------------------
 #
 # A DECIMAL(38,0) sum throws on overflow in ANSI mode, and a wei total can pass

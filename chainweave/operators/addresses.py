@@ -315,21 +315,6 @@ def account_state_asof(probes: DataFrame, account_states: DataFrame, bucket_bloc
     )
 
 
-def value_counts(transactions: DataFrame) -> DataFrame:
-    """Per address: transactions sent and received."""
-    rows = transactions.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("from_address").alias("address"), F.lit(1).alias("sent"), F.lit(0).alias("received")),
-                F.struct(F.col("to_address").alias("address"), F.lit(0).alias("sent"), F.lit(1).alias("received")),
-            )
-        )
-    ).where(F.col("address").isNotNull())
-    return rows.groupBy("address").agg(
-        F.sum("sent").cast("bigint").alias("sent_count"), F.sum("received").cast("bigint").alias("received_count")
-    )
-
-
 def seen_before(observations: DataFrame) -> DataFrame:
     """Flag each observation as new or seen before, in chain order (senders first).
 
