@@ -69,16 +69,25 @@ def _fresh_index(spark: SparkSession) -> DigestIndex:
 
 
 def distinct_documents(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The documents whose text the index (a new one by default) has not seen, one per text."""
+    """The documents whose text the index (a new one by default) has not seen, one per text, with all their columns."""
     index = index or _fresh_index(docs.sparkSession)
     kept = index.add(docs).filter("kept").select(F.col("text_sha256").alias("kept_sha256"), F.col("doc_id").alias("kept_id"))
-    rows = docs.withColumn("row_sha256", text_digest(F.col("text")))
-    match = (F.col("row_sha256") == F.col("kept_sha256")) & F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id"))
-    return rows.join(kept, match, "left_semi").dropDuplicates(["row_sha256"]).select(*docs.columns)
+    # The row travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("row_sha256"))
+    match = (F.col("row_sha256") == F.col("kept_sha256")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("kept_id"))
+    return rows.join(kept, match, "left_semi").dropDuplicates(["row_sha256"]).select("row.*")
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the one that stays of all equal texts."""
-    return _fresh_index(spark).add(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
-    )
+    """Every document with the one that stays of all equal texts.
+
+    The lower half of the doc_ids opens an index and the rest, with rows that
+    lack one, is matched with it as new data, so the least doc_id owns a text.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    middle = docs.select(F.percentile_approx("doc_id", 0.5)).first()[0]
+    early = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    index = _fresh_index(spark)
+    rows = index.add(docs.filter(early)).unionByName(index.add(docs.filter(~early)))
+    sizes = rows.groupBy("text_sha256", "keep_id").agg(F.count("*").alias("group_size")).drop("keep_id")
+    return rows.drop("group_size").join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -12,9 +12,12 @@ with the least hash.  Equal windows have equal anchors, so
    compared, and of equal zones just the first one takes part.
 
 No step pairs up occurrences, so a passage found in a third of all documents
-costs as much as its occurrences, not their square.  Rows are known by doc_id
-and a hash of the text; rows that agree in both are interchangeable and get the
-same answer.  A missing doc_id sorts last.
+costs as much as its occurrences, not their square.  An anchor phrase that many
+zones share is dealt over several groups: a zone that is first in its group goes
+to the closer look, which finds its copies in the others.
+
+Rows are known by doc_id and a 64-bit hash of the text; rows that agree in both
+are interchangeable and get the same answer.  A missing doc_id sorts last.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ from pyspark.sql import functions as F
 
 from chainweave.llm.rolling import SpanHasher, chunks, sliding_min, word_tokens
 
-START_BITS, SIZE_BITS = 36, 10
+SIZE_BITS = 10
 COVERED, CHECK = 1, 2
 LOW = np.uint64((1 << 28) - 1)
+# How zones of frequent phrases are dealt over groups; none of this changes a result.
+SAMPLE_DOCS, MOST_PHRASES, LEAST_SHARE, GROUPS = 16, 200, 1 / 200, 32
 Tokens = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -58,7 +63,7 @@ def word_unit(window: int) -> Unit:
 def row_key() -> tuple[Column, Column]:
     """What tells rows apart: the doc_id, last if missing, and a hash of the text."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64(text).bitwiseAND((1 << 17) - 1)
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64(text)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -91,43 +96,70 @@ def zones(values: np.ndarray, bounds: np.ndarray, unit: Unit):
     return phrases[anchor], hasher.spans(begin, begin + count - 1 + n) ^ shape, begin, count, owner[begin]
 
 
-def _zone_rows(unit: Unit):
+def frequent_phrases(docs: DataFrame, unit: Unit) -> np.ndarray:
+    """Anchor phrases of at least one in 200 zones, from a sample of documents."""
+
+    def phrases(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = encoded(frame)
+            for a, b in chunks(texts):
+                yield pd.DataFrame({"phrase": zones(*unit.tokens(texts[a:b]), unit)[0].view(np.int64)})
+
+    part = docs.filter(F.pmod("tie", F.lit(SAMPLE_DOCS)) == 0).select("text").mapInPandas(phrases, "phrase long")
+    most = part.rollup("phrase").count().orderBy(F.desc("count"), F.desc_nulls_first("phrase")).limit(MOST_PHRASES + 1).collect()
+    least = most[0]["count"] * LEAST_SHARE if most else 0  # the first row counts all zones
+    return np.array([r["phrase"] for r in most[1:] if r["count"] >= least], np.int64).view(np.uint64)
+
+
+def _zone_rows(unit: Unit, frequent: np.ndarray):
+    """One row per zone; ``phrase`` is odd where the zones of a phrase are dealt over groups."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, doc, tie = encoded(frame), frame["doc"].to_numpy(), frame["tie"].to_numpy()
             for a, b in chunks(texts):
                 values, bounds = unit.tokens(texts[a:b])
                 phrase, zone, begin, count, owner = zones(values, bounds, unit)
-                place = (tie[a + owner] << START_BITS | begin - bounds[owner]) << SIZE_BITS | count
+                start = begin - bounds[owner]
+                dealt = np.isin(phrase, frequent)
+                group = (tie[a + owner] ^ start * 40503).view(np.uint64) % np.uint64(GROUPS)
+                phrase = (phrase + dealt * group * np.uint64(0x9E3779B97F4A7C15)) & ~np.uint64(1) | dealt.astype(np.uint64)
                 yield pd.DataFrame(
-                    {"phrase": phrase.view(np.int64), "zone": zone.view(np.int64), "doc": doc[a + owner], "place": place}
+                    {
+                        "phrase": phrase.view(np.int64),
+                        "zone": zone.view(np.int64),
+                        "doc": doc[a + owner],
+                        "tie": tie[a + owner],
+                        "place": start << SIZE_BITS | count,
+                    }
                 )
 
     return run
 
 
-def _by_document(rows: DataFrame, tie: Column, items: Column) -> DataFrame:
-    return rows.groupBy("doc", tie.alias("tie")).agg(F.collect_list(items).alias("items"))
+def _by_document(rows: DataFrame, items: Column) -> DataFrame:
+    return rows.groupBy("doc", "tie").agg(F.collect_list(items).alias("items"))
 
 
 def _zone_marks(docs: DataFrame, unit: Unit, later_only: bool) -> DataFrame:
     """Per document, its zones that are repeated as a whole or need a closer look."""
-    rows = docs.mapInPandas(_zone_rows(unit), "phrase long, zone long, doc long, place long")
+    zone_rows = _zone_rows(unit, frequent_phrases(docs, unit))
+    rows = docs.mapInPandas(zone_rows, "phrase long, zone long, doc long, tie long, place long")
     by_phrase = Window.partitionBy("phrase")
     by_zone = Window.partitionBy("phrase", "zone")
+    dealt = F.col("phrase").bitwiseAND(1) == 1
     rows = (
         rows.repartition("phrase")
-        .withColumn("rank", F.rank().over(by_zone.orderBy("doc", "place")))
+        .withColumn("rank", F.rank().over(by_zone.orderBy("doc", "tie", "place")))
         .withColumn("copies", F.count("*").over(by_zone))
         .withColumn("all", F.count("*").over(by_phrase))
-        .filter("all > 1")
+        .filter((F.col("all") > 1) | dealt)
     )
-    differ = F.col("copies") < F.col("all")
+    differ = (F.col("copies") < F.col("all")) | dealt
     repeated = F.col("rank") > 1 if later_only else F.col("copies") > 1
     mark = F.when(repeated, COVERED).otherwise(0) + F.when((F.col("rank") == 1) & differ, CHECK).otherwise(0)
     rows = rows.withColumn("mark", mark).filter("mark > 0")
-    inner = F.col("place").bitwiseAND((1 << START_BITS + SIZE_BITS) - 1)
-    return _by_document(rows, F.shiftright("place", START_BITS + SIZE_BITS), F.shiftleft(inner, 2) + F.col("mark"))
+    return _by_document(rows, F.shiftleft("place", 2) + F.col("mark"))
 
 
 def _unpack(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +200,8 @@ def _window_rows(unit: Unit):
                     {
                         "print": np.concatenate([prints.view(np.int64), salt]),
                         "doc": doc[a + who],
-                        "place": tie[a + who] << START_BITS | at,
+                        "tie": tie[a + who],
+                        "place": at,
                         "length": np.concatenate([np.full(len(prints), unit.window), -length]).astype(np.int32),
                         **more,
                     }
@@ -177,13 +210,13 @@ def _window_rows(unit: Unit):
     return run
 
 
-WINDOW_ROW = "print long, doc long, place long, length int"
+WINDOW_ROW = "print long, doc long, tie long, place long, length int"
 Compare = Callable[[DataFrame], DataFrame]
 
 
 def later_windows(rows: DataFrame) -> DataFrame:
     """Windows that also start earlier, and the known spans."""
-    first = Window.partitionBy("print", F.col("length") < 0).orderBy("doc", "place")
+    first = Window.partitionBy("print", F.col("length") < 0).orderBy("doc", "tie", "place")
     return rows.withColumn("rank", F.rank().over(first)).filter("rank > 1 or length < 0")
 
 
@@ -197,10 +230,7 @@ def with_repeats(docs: DataFrame, unit: Unit, later_only: bool, compare: Compare
     docs = keyed(docs)
     marks = _zone_marks(docs, unit, later_only)
     rows = docs.join(marks, ["doc", "tie"]).mapInPandas(_window_rows(unit), WINDOW_ROW + unit.extra_schema)
-    start = F.col("place").bitwiseAND((1 << START_BITS) - 1)
-    spans = _by_document(
-        compare(rows), F.shiftright("place", START_BITS), F.shiftleft(start, 28) + F.abs("length").cast("long")
-    )
+    spans = _by_document(compare(rows), F.shiftleft("place", 28) + F.abs("length").cast("long"))
     return docs.join(spans, ["doc", "tie"], "left")
 
 

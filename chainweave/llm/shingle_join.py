@@ -299,9 +299,10 @@ def one_per_group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """
     groups = _grouped(keyed(docs), like)
     gone = groups.filter(~F.col("doc_id").eqNullSafe(F.col("least_id"))).select(F.col("doc").alias("gone"), F.col("tie").alias("gone_tie")).distinct()
-    rows = docs.withColumns(dict(zip(("near_doc", "near_tie"), row_key())))
+    # The row travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct("*").alias("row"), *(c.alias(name) for c, name in zip(row_key(), ("near_doc", "near_tie"))))
     match = (F.col("near_doc") == F.col("gone")) & (F.col("near_tie") == F.col("gone_tie"))
-    return rows.join(gone, match, "left_anti").select(*docs.columns)
+    return rows.join(gone, match, "left_anti").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

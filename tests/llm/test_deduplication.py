@@ -142,3 +142,27 @@ def test_empty_tables(spark):
     assert remove_repeated_strings(docs).count() == 0
     assert near_duplicate_groups(docs).count() == 0
     assert distinct_documents(docs).count() == 0
+
+
+def test_rows_without_ids_and_with_frequent_phrases(spark):
+    """Thousands of invented texts that lack a doc_id or share one, many around one passage."""
+    rng = random.Random(21)
+    passage = " ".join(f"p{i}" for i in range(9))
+    texts = [f"{i} {i + 1} {i + 2} {passage if i % 3 == 0 else i} {rng.random()} {i}" for i in range(4000)]
+    rows = [(None if i % 2 else 7, text, None, None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    words = remove_repeated_phrases(docs, 6).collect()
+    assert sorted(r["n_words"] for r in words) == sorted(len(t.split()) for t in texts)
+    assert sorted(r["n_removed"] for r in words)[-1334:] == [0] + [9] * 1333, "the first document keeps the passage"
+    strings = remove_repeated_strings(docs, 20).collect()
+    assert sum(r["n_removed"] > 0 for r in strings) == 1334
+    assert one_per_group(docs).count() == len(rows)
+
+
+def test_extra_columns_may_have_any_name(spark):
+    names = "kept_id kept_sha256 row_sha256 row gone gone_tie near_doc near_tie doc tie".split()
+    rows = [(i, f"text number {i // 2} of a few", *names) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for result in (distinct_documents(docs), one_per_group(docs)):
+        assert result.columns == docs.columns
+        assert sorted(map(tuple, result.collect())) == rows[::2]
