@@ -31,6 +31,10 @@ NOTICE = re.compile(
     r"breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|respond|share|social|related|newsletter|subscribe|"
     r"complementary|contentinfo|search|pagination)(?:$|[\s_-])"
 )
+#: Names that hide an element whatever it holds.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond|related)(?:$|[\s_-])")
+ROOTS = "article", "main"
+SHOWN, WRAPPED, HIDDEN = range(3)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Lists, tables and quotes, which belong to the text around them.
 PARTS = set("ul ol li dl dt dd pre blockquote figure figcaption table caption thead tbody tfoot tr td th".split())
@@ -45,7 +49,7 @@ ENDS_P = set("address article aside blockquote details div dl fieldset figure fo
 class Block:
     path: tuple[str, ...]
     text: str
-    hidden: bool
+    hidden: int  # WRAPPED: only by names of elements that hold a whole article, or of any without one
     linked: bool = False  # most of it is link text
 
     @property
@@ -55,7 +59,7 @@ class Block:
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The texts between block tags, each with its root-to-leaf tag path."""
-    stack: list[tuple[str, str, bool]] = []  # tag, name in paths, hidden
+    stack: list[tuple[str, str, int]] = []  # tag, name in paths, hidden
     parts: list[str] = []
     links: list[str] = []
     at, in_link = 0, False
@@ -66,7 +70,9 @@ def text_blocks(page: str) -> Iterator[Block]:
         parts.clear()
         links.clear()
         if text:
-            yield Block(tuple(name for _, name, _ in stack), text, any(h for _, _, h in stack), linked)
+            root = next((i for i, (tag, _, _) in enumerate(stack) if tag in ROOTS), len(stack))
+            hidden = max((HIDDEN if h and i > root else h for i, (_, _, h) in enumerate(stack)), default=SHOWN)
+            yield Block(tuple(name for _, name, _ in stack), text, hidden, linked)
 
     while found := TOKEN.search(page, at):
         parts.append(page[at : found.start()])
@@ -95,7 +101,11 @@ def text_blocks(page: str) -> Iterator[Block]:
         if stack and stack[-1][0] in ends:
             stack.pop()
         marks = " ".join(m.strip("\"'").lower() for m in ATTRIBUTE.findall(found[3] or ""))
-        hidden = tag in BOILERPLATE or tag not in ("html", "body", "main", "article") and bool(NOTICE.search(marks))
+        hidden = SHOWN
+        if tag in BOILERPLATE:
+            hidden = HIDDEN
+        elif tag not in ("html", "body", *ROOTS) and NOTICE.search(marks):
+            hidden = HIDDEN if COMMENTS.search(marks) else WRAPPED
         stack.append((tag, f"{tag}.{marks}" if marks else tag, hidden))
     parts.append(page[at:])
     yield from block()
@@ -130,18 +140,32 @@ def least_score(scores: list[float]) -> float:
     return float(np.expm1(values[cut])) * (1 - 1e-9)
 
 
+def _shown(blocks: list[Block]) -> list[Block]:
+    """The blocks that aren't hidden, or those in an element that is named like a notice but holds the article."""
+    shown = [b for b in blocks if b.hidden == SHOWN]
+    wrapped = [b for b in blocks if b.hidden == WRAPPED]
+    holds_article = any(not {*ROOTS, "h1"}.isdisjoint(b.tags) for b in wrapped)
+    if holds_article and not any(r in b.tags for b in shown for r in ROOTS):
+        if sum(len(b.text) for b in wrapped) > sum(len(b.text) for b in shown):
+            return wrapped
+    return shown
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by one space, empty if there is none.
 
-    Tag paths in the upper of two groups of scores hold content.  Lists, tables
-    and quotes under the same parent belong to it unless they are mostly links,
-    and so do headings directly before it; menus, notices and other hidden parts
-    never do.
+    Tag paths in the upper of two groups of scores hold content.  Menus, notices
+    and other hidden parts never do.  Inside an ``article`` or ``main`` element
+    all other text belongs to it too, but for links before the first text beside
+    them.  Elsewhere lists, tables and quotes under the same parent as content
+    belong to it unless they are mostly links, and so do headings directly
+    before it.
     """
-    blocks = [b for b in text_blocks(page or "") if not b.hidden]
-    for root in ("article", "main"):
+    blocks = _shown(list(text_blocks(page or "")))
+    rooted = False
+    for root in ROOTS:
         if inside := [b for b in blocks if root in b.tags]:
-            blocks = inside
+            blocks, rooted = inside, True
             break
     heading = [not HEADINGS.isdisjoint(b.tags) for b in blocks]
     scored = [b for b, h in zip(blocks, heading) if not h and not b.linked] or [b for b, h in zip(blocks, heading) if not h] or blocks
@@ -157,6 +181,14 @@ def main_text(page: str | None) -> str:
             depth -= 1
         return b.path[:depth]
 
+    if rooted:
+        begun: set[tuple[str, ...]] = set()
+        texts = []
+        for b, is_heading in zip(blocks, heading):
+            if is_heading or not b.linked or b.tags[-1] == "p" or b.path in chosen or parent(b) in begun:
+                texts.append(b.text)
+                begun.add(parent(b))
+        return " ".join(texts)
     parents = {parent(b) for b in scored if b.path in chosen}
     kept: list[str] = []
     follows = False  # content comes next
@@ -170,7 +202,7 @@ def main_text(page: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """The input with ``text``, the main text of each whole page; a null page has an empty one."""
+    """The input with ``text`` (in place of a column of that name), the main text of each whole page; a null page has an empty one."""
 
     @F.pandas_udf("string")
     def extract(batch: pd.Series) -> pd.Series:

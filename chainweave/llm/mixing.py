@@ -59,6 +59,7 @@ def mix_sources(
 
     Returns the input with mix_size, mix_source_size, mix_target and mix_taken.
     A null text has no words; repeated rows count as documents of their own.
+    Input columns whose names start with ``mix_`` are refused with a ValueError.
     The order depends on doc_id, text and ``seed`` only, so reruns agree.
 
     A source's order is cut into slices of about 4,096 documents by the leading
@@ -66,10 +67,9 @@ def mix_sources(
     """
     if not 0 <= share <= epochs:
         raise ValueError("the share must be at most the number of epochs")
+    if names := [c for c in docs.columns if c.lower().startswith("mix_")]:
+        raise ValueError(f"columns are taken: {names}")
     slices_wanted = max(1, docs.select(F.count("*")).first()[0] // SLICE_ROWS)
-    names = {"mix_source", "mix_key", "mix_slice", "mix_size"} & set(docs.columns)
-    if names:
-        raise ValueError(f"columns are taken: {sorted(names)}")
     keyed = docs.withColumns(
         {
             "mix_source": F.col("source"),
@@ -82,17 +82,21 @@ def mix_sources(
     placed = slices.withColumn("ahead", F.sum("slice_size").over(in_source) - F.col("slice_size"))
     targets = _targets(slices, weights, share, epochs)
     plan = placed.join(targets, placed["mix_source"].eqNullSafe(targets["mix_source"])).select(
-        placed["mix_source"].alias("plan_source"), F.col("mix_slice").alias("plan_slice"), "ahead", "source_size", "target"
+        placed["mix_source"].alias("mix_plan_source"),
+        F.col("mix_slice").alias("mix_plan_slice"),
+        F.col("ahead").alias("mix_ahead"),
+        F.col("source_size").alias("mix_source_size"),
+        F.col("target").alias("mix_target"),
     )
     in_slice = Window.partitionBy("mix_source", "mix_slice").orderBy("mix_key", "doc_id")
     order = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    rest = F.floor(F.col("target") - whole * F.col("source_size")) - F.col("ahead") - F.col("mix_before")
+    whole = F.floor(F.col("mix_target") / F.greatest("mix_source_size", F.lit(1)))
+    rest = F.floor(F.col("mix_target") - whole * F.col("mix_source_size")) - F.col("mix_ahead") - F.col("mix_before")
     return (
         keyed.withColumn("mix_before", F.sum("mix_size").over(order) - F.col("mix_size"))
-        .join(plan, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_slice") == F.col("plan_slice")))
+        .join(plan, F.col("mix_source").eqNullSafe(F.col("mix_plan_source")) & (F.col("mix_slice") == F.col("mix_plan_slice")))
         .withColumn("mix_taken", (whole * F.col("mix_size") + F.greatest(F.lit(0), F.least("mix_size", rest))).cast("long"))
-        .select(*docs.columns, "mix_size", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "mix_taken")
+        .select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_taken")
     )
 
 

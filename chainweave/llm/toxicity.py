@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainweave.llm.tables import read_table
@@ -189,20 +189,29 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         .orderBy(F.xxhash64("labelled"), "labelled")
         .limit(sample_rows)
     )
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
     return fit_lexicon([tuple(r) for r in rows.toPandas().itertuples(index=False)])
 
 
-def score_documents(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The input with ``toxicity`` (0 to 1, from the whole text) and ``is_toxic``; a null text is empty."""
+def toxicity_score(lexicon: Lexicon) -> Column:
+    """The toxicity of the column ``text``, from 0 to 1 and from the whole text; a null text is empty."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(lexicon.score(np.array([lexicon.density(t or "") for t in batch])))
 
-    scored = docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
-    return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)
+    return score(F.coalesce("text", F.lit("")))
+
+
+def score_documents(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The input with ``toxicity`` and ``is_toxic``, in place of columns of these names."""
+    return docs.withColumn("toxicity", toxicity_score(lexicon)).withColumn("is_toxic", F.col("toxicity") >= threshold)
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns as they are."""
+    return docs.filter(toxicity_score(lexicon) < threshold)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
