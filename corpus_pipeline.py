@@ -7,20 +7,19 @@ the shared folder and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainweave.llm.digests import distinct_documents
 from chainweave.llm.mixing import mixed_documents
 from chainweave.llm.pieces import encode_documents, model_path
 from chainweave.llm.shingle_join import Likeness, one_per_group
 from chainweave.llm.tables import Workspace, read_table
-from chainweave.llm.toxicity import learn_lexicon, score_documents
+from chainweave.llm.toxicity import learn_lexicon, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the learned lexicon does not call toxic."""
     lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels"))
-    return score_documents(docs, lexicon).filter(~F.col("is_toxic")).select(*docs.columns)
+    return without_toxic(docs, lexicon)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
