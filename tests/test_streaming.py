@@ -13,7 +13,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chainweave.operators import addresses as A
-from chainweave.operators import topics as Tp
 from chainweave.operators.common import midpoint_timestamp
 from chainweave.plans import jobs
 from chainweave.sources.landed import read_landed
@@ -80,7 +79,7 @@ def test_stream_index_equals_batch_load(spark, sf_small):
     batch_dir = os.path.join(tempfile.mkdtemp(prefix="batch-index-"), "tables")
     jobs.index_topic_log(spark, read_landed(spark, sf_small, "topic_messages"), batch_dir)
     assert SI.loaded_table(spark, out, "transactions").where("block_timestamp IS NOT NULL").count() > 0
-    for table in ("receipts", "logs", "account_states", "transactions"):
+    for table in ("blocks", "blobs", "receipts", "logs", "account_states", "transactions"):
         streamed = SI.loaded_table(spark, out, table)
         batch = spark.read.parquet(os.path.join(batch_dir, table)).select(*streamed.columns)
         assert _rows(streamed) == _rows(batch), table
@@ -88,20 +87,38 @@ def test_stream_index_equals_batch_load(spark, sf_small):
 
 def test_stream_index_replayed_batch_keeps_its_rows(spark, sf_small, scratch):
     messages = read_landed(spark, sf_small, "topic_messages")
-    keyed = (
-        Tp.classify_messages(messages)
-        .where("valid AND entity_key IS NOT NULL")
-        .dropDuplicates(["topic", "entity_key"])
-    )
     out = tempfile.mkdtemp(prefix="replay-", dir=scratch)
-    SI.load_keyed_batch(keyed, 0, out)
+    SI.load_batch(messages, 0, out)
     SI.count_batch(messages, 0, out)
     before = SI.index_report(spark, out).collect()
-    SI.load_keyed_batch(keyed, 0, out)
+    SI.load_batch(messages, 0, out)
     SI.count_batch(messages, 0, out)
     assert sorted(map(tuple, SI.index_report(spark, out).collect())) == sorted(map(tuple, before))
 
 
+def test_stream_index_keeps_the_earliest_copy(spark, scratch):
+    # Made-up messages: unlike copies of one account state and one block, in one batch and in two.
+    def message(offset, second, topic, value):
+        return 0, offset, topic, value, f"2024-01-01 00:00:{second:02d}"
+
+    def state(balance):
+        return f'{{"address": "0x{"a" * 40}", "blockNumber": "0x5", "balance": "{balance}", "nonce": "0x1"}}'
+
+    def block(number):
+        return f'{{"hash": "0x{"b" * 64}", "number": "{number}", "timestamp": "0x1"}}'
+
+    out = tempfile.mkdtemp(prefix="earliest-", dir=scratch)
+    batches = [
+        [message(1, 9, "Address", state("0x9")), message(2, 4, "Address", state("0x4")), message(3, 2, "Block", block("0x2"))],
+        [message(4, 7, "Address", state("0x7")), message(5, 1, "Block", block("0x1"))],
+    ]
+    for i, rows in enumerate(batches):
+        raw = spark.createDataFrame(rows, "kafka_partition INT, kafka_offset BIGINT, topic STRING, value STRING, at STRING")
+        SI.load_batch(raw.withColumn("ingest_ts", F.to_timestamp("at")).drop("at"), i, out)
+    assert [r["balance"] for r in SI.loaded_table(spark, out, "account_states").collect()] == [4]
+    assert [r["block_number"] for r in SI.loaded_table(spark, out, "blocks").collect()] == [1]
+
+
 def test_stream_address_state_equals_batch_fold(spark, sf_small):
     out = _land_and_run(
         spark, sf_small, "topic_messages", "ingest_ts",
