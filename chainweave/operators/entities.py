@@ -395,6 +395,18 @@ def receipt_parties(raw: DataFrame) -> DataFrame:
     return raw.withColumn("logs", F.arrays_zip(F.col("logs.address")))
 
 
+def receipt_log_places(raw: DataFrame) -> DataFrame:
+    """Landed receipts with each log cut down to its emitter, block and index, for ``log_places``."""
+    return raw.withColumn("logs", F.arrays_zip("logs.address", "logs.blockHash", "logs.logIndex"))
+
+
+def log_places(merged: DataFrame) -> DataFrame:
+    """The block and index of each log, as in ``logs_table``."""
+    rows = merged.select(F.col("block_hash").alias("receipt_block_hash"), F.explode("logs").alias("l"))
+    block_hash = F.coalesce(F.lower(F.col("l.blockHash")), F.col("receipt_block_hash"))
+    return rows.select(block_hash.alias("block_hash"), q.quantity_bigint(F.col("l.logIndex")).alias("log_index"))
+
+
 def receipts_table(merged: DataFrame) -> DataFrame:
     return merged.select(*RECEIPT_COLUMNS)
 

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from chainweave import schemas
 from chainweave.operators import addresses as A
+from chainweave.operators import audits as Au
 from chainweave.operators import balances as B
+from chainweave.operators import canonical as C
 from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
 from chainweave.operators import loads as Ld
 from chainweave.operators import lookups as Lk
 from chainweave.operators import reports as R
+from chainweave.operators import statements as St
 from chainweave.operators import topics as Tp
 from chainweave.operators import tracing as Tr
 from chainweave.operators.common import midpoint_timestamp, scalar_row
@@ -715,6 +718,46 @@ def fee_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.fee_history(chain.transaction_headers, chain.receipts, chain.blocks)
 
 
+def canonical_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed blocks are on the main chain, and where abandoned branches left it."""
+    return C.canonical_chain(Chain(spark, data_dir).blocks, run_dir(spark, "canonical_chain"))
+
+
+def chain_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per check; every failure is a row of the ``findings`` table."""
+    chain, folder = Chain(spark, data_dir), run_dir(spark, "chain_audit")
+    merged = E.merged_receipts(E.receipt_log_places(chain.landed.receipts()))
+    tables = {"blocks": chain.blocks, "transactions": chain.transaction_headers, "receipts": merged}
+    typed = _write_all_and_read(spark, tables, folder)
+    slots = Lg.slot_sync_status(chain.requested_slots, chain.blobs.select("slot", "blob_index"))
+    records = Au.audited_records(
+        typed["blocks"], typed["transactions"], typed["receipts"], E.log_places(typed["receipts"]), slots
+    )
+    records = _write_and_read(spark, records, folder, "records")
+    _write_and_read(spark, records.where("failed").drop("failed"), folder, "findings")
+    return Au.audit_report(records)
+
+
+def _main_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    chain = C.canonical_chain(blocks, table_path(folder, "canonical_chain"))
+    return chain.where("main").select("block_hash", "block_number")
+
+
+def account_statement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements of the addresses among the lookup probes."""
+    chain = Chain(spark, data_dir)
+    main = _main_blocks(chain.blocks, run_dir(spark, "account_statement"))
+    watched = Tr.watched_addresses(chain.landed.probes())
+    return St.account_statement(chain.transaction_headers, chain.receipts, chain.withdrawals, main, watched)
+
+
+def validator_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each validator earned by proposing blocks and was paid out."""
+    chain, folder = Chain(spark, data_dir), run_dir(spark, "validator_income")
+    blocks = _write_and_read(spark, chain.blocks, folder, "blocks")
+    return St.validator_income(chain.beacon_headers, blocks, chain.receipts, chain.withdrawals, _main_blocks(blocks, folder))
+
+
 def label_forks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     return R.label_forks(chain.blocks, chain.landed.forks())

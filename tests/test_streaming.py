@@ -13,11 +13,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chainweave.operators import addresses as A
+from chainweave.functions import amounts
 from chainweave.operators.common import midpoint_timestamp
+from chainweave.operators.tracing import NO_VALUE, watched_addresses
 from chainweave.plans import jobs
+from chainweave.plans.chain import Chain
 from chainweave.sources.landed import read_landed
 from chainweave.streaming import entities as SE
 from chainweave.streaming import index as SI
+from chainweave.streaming import payments as SP
 
 
 def _land_and_run(spark, sf_dir, table, order, run):
@@ -141,3 +145,26 @@ def test_snapshot_then_more_batches(spark, sf_small, scratch):
     assert SC.snapshot(spark, out, "t", lambda *where: SC.current_rows(*where, ["k"])) == 1
     SC.write_batch(spark.createDataFrame([("0xc", 4, 13)], "k STRING, v BIGINT, w BIGINT"), out, "t", 2)
     assert _rows(SC.current_rows(spark, out, "t", ["k"])) == [("0xa", 3, 12), ("0xb", 1, 20), ("0xc", 4, 13)]
+
+
+def test_payments_are_reported_once_both_halves_landed(spark, sf_mid, scratch):
+    """Receipts land before their blocks; then everything lands again."""
+    root = tempfile.mkdtemp(prefix="payments-", dir=scratch)
+    folders = [os.path.join(root, name) for name in ("node_blocks", "node_receipts")]
+    chain = Chain(spark, sf_mid)
+    watched = watched_addresses(chain.landed.probes())
+    blocks, receipts = (read_landed(spark, sf_mid, name) for name in ("node_blocks", "node_receipts"))
+
+    def land_and_run(new_blocks, new_receipts):
+        new_blocks.coalesce(1).write.mode("append").parquet(folders[0])
+        new_receipts.coalesce(1).write.mode("append").parquet(folders[1])
+        SP.run_payment_stream(spark, *folders, watched, os.path.join(root, "tables"), os.path.join(root, "checkpoints"))
+        return _rows(SP.reported_payments(spark, os.path.join(root, "tables")))
+
+    paid = chain.receipts.where("status = 1").select("tx_hash", "block_number")
+    sent = chain.transaction_headers.where(F.col("value_hex") > NO_VALUE).drop("block_number").withColumnRenamed("to_address", "address")
+    sent = sent.join(watched, "address", "left_semi").join(paid, "tx_hash")
+    expected = _rows(sent.select("tx_hash", "address", "from_address", "block_number", amounts.wei_text("value_hex")))
+    assert land_and_run(blocks.limit(0), receipts) == []
+    assert land_and_run(blocks, receipts.limit(0)) == expected and expected
+    assert land_and_run(blocks, receipts) == expected
