@@ -33,6 +33,17 @@ PARTS = [(0, BEFORE - WIDTH + 1), (BEFORE, BEFORE + INSIDE - WIDTH + 1), (BEFORE
 PIECE, GROUP = 1 << 13, 1 << 20
 SAMPLE = 3000
 RECALL = 0.95
+#: Invented secrets: how they start, and the characters they are drawn from.
+DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+SECRET_KINDS = [
+    ("", DIGITS + SMALL + SMALL.upper()),
+    ("", DIGITS + SMALL + SMALL.upper() + "+/"),
+    ("", DIGITS + SMALL + SMALL.upper() + "-_"),
+    ("", DIGITS + SMALL.upper()),
+    ("", DIGITS + SMALL),
+    ("", DIGITS + "ABCDEF"),
+    ("key_", DIGITS + SMALL + SMALL.upper()),
+]
 
 Span = tuple[int, int, str]
 
@@ -210,17 +221,18 @@ class CharacterNetwork:
         """Turn outputs into probabilities, and find the highest threshold that keeps the recall."""
         self.slope, self.offset, _ = logistic_fit(self.logits(views), labels)
         found = np.sort(self.probability(views)[labels == 1])
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 1.1
+        self.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 1.1
 
 
 def _examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Findings of the fixed patterns; the tokens next to them and one more of every document as ordinary ones."""
+    """Findings of the fixed patterns; the tokens next to them and up to eight more of every document as ordinary ones."""
     for frame in frames:
         rows = []
         for text in frame["text"]:
             spans = base_spans(text)
-            at = int(hashlib.md5(text[:64].encode("utf-8", "surrogatepass")).hexdigest()[:8], 16) % (len(text) + 1)
-            places = [text.rfind(" ", 0, at) + 1]
+            digest = hashlib.md5(text[:64].encode("utf-8", "surrogatepass")).digest()
+            spots = np.frombuffer(digest + hashlib.md5(digest).digest(), np.uint32) % (len(text) + 1)
+            places = [text.rfind(" ", 0, int(at)) + 1 for at in spots]
             for start, end, kind in spans:
                 places += [text.rfind(" ", 0, max(start - 1, 0)) + 1, end]
                 if kind == "assign":  # the value alone, as other candidates are seen
@@ -233,20 +245,63 @@ def _examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["label", "view"])
 
 
-def learn_network(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> CharacterNetwork | None:
-    """Train on at most ``sample`` labelled findings and as many ordinary words, chosen by hash.
-
-    Half of the findings lose their context, so that the network also knows a
-    secret without a telling name before it.  A fifth is held out to calibrate.
+def _invented_secret(rng: np.random.Generator) -> str:
+    """A random token of a kind that no fixed pattern names; it holds letters and digits."""
+    start, letters = SECRET_KINDS[rng.integers(len(SECRET_KINDS))]
+    while True:
+        token = "".join(rng.choice(list(letters), rng.integers(16, 44)))
+        if re.search("[0-9]", token) and re.search("[A-Za-z]", token):
+            return start + token
+
+
+def _harmless_token(words: list[str], rng: np.random.Generator) -> str:
+    """A token that only looks like a secret: joined words, a number, a date, a version or a file name."""
+    some = [str(w) for w in rng.choice(words, rng.integers(2, 6))]
+    number = "".join(rng.choice(list("0123456789"), rng.integers(3, 20)))
+    return [
+        str(rng.choice(list("-_/."))).join(some),
+        "".join(w.capitalize() for w in some),
+        str(rng.choice(["_", "-", ""])).join(some[: rng.integers(1, len(some) + 1)]).upper(),
+        f"//www.{'-'.join(some)}.com/{some[0]}/{number[:4]}",
+        f"{some[0]}{number[:3]}.{some[1][:4]}",
+        f"{number[:4]}-{number[1:3]}-{number[-2:]}",
+        ".".join(number[:6]),
+        number,
+    ][rng.integers(8)]
+
+
+def invented_examples(ordinary: list[str], count: int, seed: int = 5) -> tuple[list[str], np.ndarray]:
+    """``count`` views each of invented secrets and of harmless tokens, in the places of ordinary words."""
+    rng = np.random.default_rng(seed)
+    words = [w for v in ordinary if (w := v[BEFORE : BEFORE + INSIDE].strip()).isalpha()] or ["word", "text", "example"]
+    ordinary = ordinary or [" " * (BEFORE + INSIDE + AFTER)]
+    views, labels = [], np.arange(2 * count) % 2.0
+    for label in labels:
+        around = ordinary[rng.integers(len(ordinary))]
+        token = _invented_secret(rng) if label else _harmless_token(words, rng)
+        # A long token is seen from each of its places; none of them may make a harmless one a secret.
+        skipped = 0 if label else int(rng.integers(max(len(token) - INSIDE, 0) + 1))
+        text = around[:BEFORE] + token + " " + around[BEFORE + INSIDE :]
+        views.append(view(text, BEFORE + skipped, BEFORE + len(token)))
+    return views, labels
+
+
+def learn_network(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> CharacterNetwork:
+    """Train on findings, ordinary words, invented secrets and harmless tokens that resemble them.
+
+    There are at most ``sample`` of each and twice as many ordinary words, which
+    are chosen by hash, like the findings.  Half of all views lose their context,
+    so that the network also knows a secret without a telling name before it.  A
+    fifth is held out to calibrate.  Documents without findings leave the invented
+    ones.
     """
     examples = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_examples, "label int, view string")
     examples = examples.distinct()
-    parts = [examples.filter(F.col("label") == x).orderBy(F.xxhash64("view"), "view").limit(sample) for x in (0, 1)]
+    parts = [examples.filter(F.col("label") == x).orderBy(F.xxhash64("view"), "view").limit(n) for x, n in ((0, 2 * sample), (1, sample))]
     rows = parts[0].unionByName(parts[1]).toPandas()
-    labels = rows["label"].to_numpy(float)
-    if labels.sum() < 20 or labels.sum() == len(labels):
-        return None
-    views = [" " * BEFORE + v[BEFORE:] if i % 2 else v for i, v in enumerate(rows["view"])]
+    more, more_labels = invented_examples(list(rows.loc[rows["label"] == 0, "view"]), sample)
+    labels = np.concatenate([rows["label"].to_numpy(float), more_labels])
+    views = [" " * BEFORE + v[BEFORE:] if i // 2 % 2 else v for i, v in enumerate([*rows["view"], *more])]
     order = np.random.default_rng(3).permutation(len(views))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
     network = CharacterNetwork.new()
