@@ -28,8 +28,9 @@ from chainweave.operators import tracing as Tr
 from chainweave.operators.common import midpoint_timestamp, scalar_row
 from chainweave.plans import lookups as find
 from chainweave.plans.chain import Chain
-from chainweave.plans.store import Store, store_report
+from chainweave.plans.store import Store, store_changes, store_report
 from chainweave.session import run_dir, table_path
+from chainweave.sources.landed import Landed, LandedWhere
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str, name: str, partition_by=None) -> DataFrame:
@@ -155,11 +156,13 @@ def normalize_receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXPLODED_LOG_COLUMNS = [
+    "block_hash", "log_index", "block_number", "tx_hash", "tx_index", "address", "topics", "topic_count", "data_bytes",
+]
+
+
 def explode_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).logs.select(
-        "block_hash", "log_index", "block_number", "tx_hash", "tx_index", "address", "topics", "topic_count",
-        "data_bytes",
-    )
+    return Chain(spark, data_dir).logs.select(*EXPLODED_LOG_COLUMNS)
 
 
 def explode_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,6 +519,24 @@ def typed_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_report(store.newest())
 
 
+def refresh_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store of the earlier half of the landed data, brought up by the later half, and what that changed."""
+    cut = midpoint_timestamp(Landed(spark, data_dir).blocks(), "fetched_at")
+    is_early = F.coalesce(F.col("fetched_at") < cut, F.lit(False))
+    early, late = LandedWhere(spark, data_dir, is_early), LandedWhere(spark, data_dir, ~is_early)
+    store = Store(spark, run_dir(spark, "refresh_store"))
+    before = store.load(Chain(spark, data_dir, early))
+    after = store.refresh(Landed(spark, data_dir), late)
+    reported = {
+        "blocks": INGEST_BLOCK_COLUMNS,
+        "transactions": EXPLODED_TX_COLUMNS,
+        "logs": EXPLODED_LOG_COLUMNS,
+        "blobs": BLOB_OUTPUT,
+        "beacon_headers": [c for c in E.BEACON_HEADER_COLUMNS if c != "signature"],
+    }
+    return store_changes(before, after, reported)
+
+
 def delete_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     folder = run_dir(spark, "delete_by_key")

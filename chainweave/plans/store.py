@@ -5,6 +5,10 @@ all of them are there, so a reader sees a whole load or the one before it.
 Tables are bucketed by the columns their rows are merged on.  The merge leaves
 rows dealt out that way, so writing buckets costs no further shuffle, and joins
 on those columns need none on the stored side.
+
+A refresh brings newly landed data in.  It merges anew only what the new rows
+name, from all of its landed copies, and carries every other row over, so the
+result is that of a full load, whatever order data lands in.
 """
 
 from __future__ import annotations
@@ -13,14 +17,20 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainweave.functions import quantities as q
+from chainweave.functions.identifiers import lower_id
+from chainweave.operators import addresses as A
+from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
 from chainweave.plans.chain import Chain
+from chainweave.sources.landed import Landed
 
 
 @dataclass(frozen=True)
@@ -29,6 +39,7 @@ class Kind:
 
     keys: tuple[str, ...]
     position: str = "block_number"
+    row: tuple[str, ...] = ()  # what tells its rows apart, if not the columns it is bucketed by
 
 
 TABLES = {
@@ -36,7 +47,7 @@ TABLES = {
     "transactions": Kind(("tx_hash",)),
     "withdrawals": Kind(("block_hash", "withdrawal_index")),
     "receipts": Kind(("tx_hash",)),
-    "logs": Kind(("tx_hash",)),
+    "logs": Kind(("tx_hash",), row=("block_hash", "log_index")),
     "account_states": Kind(("address", "block_number")),
     "blobs": Kind(("slot", "blob_index"), "slot"),
     "beacon_headers": Kind(("root",), "slot"),
@@ -47,6 +58,39 @@ TABLES = {
 }
 
 
+#: Which field says what a landed row is about, and how it is read.
+SUBJECTS = {
+    "node_blocks": ("hash", lower_id),
+    "node_receipts": ("transactionHash", lower_id),
+    "node_balances": ("address", lower_id),
+    "beacon_sidecars": ("slot", q.quantity_bigint),
+    "beacon_header_responses": ("data.root", lower_id),
+}
+
+
+def _subjects(landed: Landed, table: str) -> DataFrame:
+    """Landed rows with their subject as ``about``; a response with several headers gives one row for each."""
+    rows, (field, read) = landed.table(table), SUBJECTS[table]
+    if table == "beacon_header_responses":
+        rows = rows.withColumn("data", F.explode("data")).withColumn("about", read(field))
+        return rows.withColumn("data", F.array("data"))
+    return rows.withColumn("about", read(field))
+
+
+class CopiesOf(Landed):
+    """Everything that has landed about the subjects of a batch."""
+
+    def __init__(self, landed: Landed, batch: Landed):
+        super().__init__(landed.spark, landed.data_dir)
+        self.landed, self.batch = landed, batch
+
+    def keys(self, name: str) -> DataFrame:
+        return _subjects(self.batch, name).select(F.col("about").alias("key")).distinct()
+
+    def table(self, name: str) -> DataFrame:
+        return _subjects(self.landed, name).join(self.keys(name), F.col("about") == F.col("key"), "left_semi").drop("about")
+
+
 class StoredChain:
     """The tables of one complete load.
 
@@ -154,6 +198,64 @@ class Store:
         self._write(load, derived)
         return self._complete(load)
 
+    def refresh(self, landed: Landed, batch: Landed) -> StoredChain:
+        """Bring the stored tables up to ``landed``, all data landed so far, of which ``batch`` is new.
+
+        Applying a batch again changes nothing, and readers get all of it or
+        nothing.  Landed rows that don't say what they are about wait for a load.
+        """
+        before, load = self.newest(), time.time_ns()
+        copies = CopiesOf(landed, batch)
+        fresh = Chain(self.spark, landed.data_dir, copies)
+        blocks, receipts, slots = (copies.keys(t) for t in ("node_blocks", "node_receipts", "beacon_sidecars"))
+        sent = batch.blocks().select(F.explode("transactions.hash").alias("hash")).select(F.lower("hash").alias("key")).distinct()
+
+        def brought_up(name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+            """A stored table with ``rows`` in place of those whose first key column is among ``keys``."""
+            stored = before.table(name)
+            kept = stored.join(keys, stored[TABLES[name].keys[0]] == keys["key"], "left_anti")
+            return kept.unionByName(rows)
+
+        typed = {
+            "blocks": brought_up("blocks", blocks, fresh.blocks),
+            "transactions": brought_up("transactions", sent, E.transactions_table(landed.blocks(), only=sent)),
+            "withdrawals": brought_up("withdrawals", blocks, fresh.withdrawals),
+            "receipts": brought_up("receipts", receipts, fresh.receipts),
+            "logs": brought_up("logs", receipts, fresh.logs),
+            "account_states": brought_up("account_states", copies.keys("node_balances"), fresh.account_states),
+            "blobs": brought_up("blobs", slots, fresh.blobs),
+            "beacon_headers": brought_up("beacon_headers", copies.keys("beacon_header_responses"), fresh.beacon_headers),
+            "slot_sync": brought_up("slot_sync", slots, Lg.slot_sync_status(fresh.requested_slots, fresh.blobs)),
+        }
+        self._write(load, typed)
+        after = {name: self.spark.table(table_name(load, name)) for name in typed}
+
+        def changed(table: str, keys: DataFrame, *columns: str) -> DataFrame:
+            """What the given columns held and now hold where ``table`` was brought up."""
+            both = before.table(table).select("tx_hash", *columns).unionByName(after[table].select("tx_hash", *columns))
+            return both.join(keys, F.col("tx_hash") == F.col("key"), "left_semi").select(F.explode(F.array(*columns)).alias("key"))
+
+        numbers = batch.blocks().select(q.quantity_bigint("number").alias("key")).unionByName(changed("receipts", receipts, "block_number"))
+        moved = changed("transactions", sent, "from_address", "to_address").unionByName(changed("receipts", receipts, "contract_address"))
+        touched = moved.unionByName(copies.keys("node_balances")).where("key IS NOT NULL").distinct()
+
+        def of_touched(rows: DataFrame, column: str = "address") -> DataFrame:
+            return rows.join(touched, rows[column] == touched["key"], "left_semi")
+
+        addresses = A.address_state(
+            of_touched(A.address_observations(after["transactions"])),
+            of_touched(A.contract_creations(after["receipts"]), "contract_address"),
+            of_touched(after["account_states"]),
+        )
+        chain = after["blocks"], after["transactions"], after["receipts"]
+        derived = {
+            "addresses": brought_up("addresses", touched, addresses),
+            "block_sync": Lg.block_sync_patch(before.table("block_sync"), *chain, numbers).drop("patched"),
+            "retries": Lg.retry_ledger(self.spark, *chain),
+        }
+        self._write(load, derived)
+        return self._complete(load)
+
     def _complete(self, load: int) -> StoredChain:
         """Record a load whose tables are all written; from here on readers get it."""
         layout = {name: (self.buckets, self.spark.table(table_name(load, name)).schema) for name in TABLES}
@@ -193,3 +295,30 @@ def store_report(stored: StoredChain) -> DataFrame:
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
+
+
+def store_changes(before: StoredChain, after: StoredChain, columns: dict[str, list[str]]) -> DataFrame:
+    """Per stored table how many rows were added, removed, changed and left as they were.
+
+    ``columns`` names the ones to compare, by table; all of them where it names none.
+    """
+    parts = []
+    for name, kind in TABLES.items():
+        keys = list(kind.row or kind.keys)
+        compared = F.struct(*columns.get(name, before.table(name).columns))
+        nothing = F.lit(None)
+        old = before.table(name).select(*keys, compared.alias("old"), nothing.alias("new"))
+        new = after.table(name).select(*keys, nothing.alias("old"), compared.alias("new"))
+        # Grouping also matches keys that are NULL.
+        rows = old.unionByName(new).groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        was, is_now = F.col("old").isNotNull(), F.col("new").isNotNull()
+        parts.append(
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.count_if(~was).alias("added"),
+                F.count_if(~is_now).alias("removed"),
+                F.count_if(was & is_now & (F.col("old") != F.col("new"))).alias("changed"),
+                F.count_if(was & is_now & (F.col("old") == F.col("new"))).alias("unchanged"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -7,7 +7,7 @@ included) and pushes filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chainweave import schemas
 
@@ -67,3 +67,14 @@ class Landed:
 
     def forks(self) -> DataFrame:
         return self.table("fork_heights")
+
+
+class LandedWhere(Landed):
+    """The landed node answers that meet a condition, such as those of some days."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, condition: Column):
+        super().__init__(spark, data_dir)
+        self.condition = condition
+
+    def table(self, name: str) -> DataFrame:
+        return super().table(name).where(self.condition)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chainweave.operators import lookups as Lk
 from chainweave.plans import jobs, lookups
 from chainweave.plans.chain import Chain
-from chainweave.plans.store import TABLES, Store, load_folder, store_report
-from chainweave.sources.landed import Landed
+from chainweave.plans.store import TABLES, Store, load_folder, store_changes, store_report
+from chainweave.sources.landed import Landed, LandedWhere
 
 from oracle import spark_rows
 
@@ -125,3 +125,21 @@ def test_an_empty_store(spark, sf_small, scratch):
     store = Store(spark, os.path.join(scratch, "empty-store"), buckets=2)
     store.load(Chain(spark, sf_small, Empty(spark, sf_small)))
     assert {tuple(r) for r in store_report(store.newest()).collect()} == {(name, 0, None, None) for name in TABLES}
+
+
+def test_refreshed_tables_are_those_of_a_full_load(spark, sf_small, store, scratch):
+    """The newest third of the data arrives before the middle one; then all of it arrives once more."""
+    first, last = (spark.read.parquet(f"{sf_small}/node_blocks.parquet").selectExpr(f"percentile_approx(unix_micros(fetched_at), {p})").first()[0] for p in (0.4, 0.7))
+    landed_at = F.unix_micros("fetched_at")
+    early, middle, late = landed_at < first, (landed_at >= first) & (landed_at < last), landed_at >= last
+    grown = Store(spark, os.path.join(scratch, "grown-store"), buckets=4)
+    begun = grown.load(Chain(spark, sf_small, LandedWhere(spark, sf_small, early)))
+    grown.refresh(LandedWhere(spark, sf_small, early | late), LandedWhere(spark, sf_small, late))
+    whole = Landed(spark, sf_small)
+    complete = grown.refresh(whole, LandedWhere(spark, sf_small, middle))
+    expected = store.newest()
+    for name in TABLES:
+        assert spark_rows(complete.table(name)) == spark_rows(expected.table(name)), name
+    assert any(r["added"] and r["unchanged"] for r in store_changes(begun, complete, {}).collect())
+    again = store_changes(complete, grown.refresh(whole, whole), {}).collect()
+    assert {(r["added"], r["removed"], r["changed"]) for r in again} == {(0, 0, 0)}
