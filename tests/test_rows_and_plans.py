@@ -76,11 +76,10 @@ def _exchanged_columns(df) -> list[str]:
 
 
 def test_merged_inputs_are_not_shuffled_again(spark, sf_small):
-    """Copies of an input are combined in one shuffle; the merged one stays where it is."""
+    """Copies are dealt out in one shuffle, inputs included; what is merged stays where it is."""
     chain = Chain(spark, sf_small)
-    shuffles = _exchanged_columns(chain.transactions.hint("merge"))
-    assert len(shuffles) >= 3
-    assert not [columns for columns in shuffles if "input#" in columns or "access_list#" in columns]
+    (columns,) = _exchanged_columns(chain.transactions.hint("merge"))
+    assert "input#" in columns and "access_list#" in columns
     headers = _plan(chain.transaction_headers)
     assert "input:string" not in headers and "accessList" not in headers, "headers read no payload"
 
