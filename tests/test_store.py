@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainweave.operators import lookups as Lk
 from chainweave.plans import jobs, lookups
 from chainweave.plans.chain import Chain
-from chainweave.plans.store import TABLES, Store, load_folder, store_changes, store_report
+from chainweave.plans.store import TABLES, Store, copies_of, landed_before, load_folder, side_by_side, store_changes, store_report
 from chainweave.sources.landed import Landed, LandedWhere
 
 from oracle import spark_rows
@@ -143,3 +143,30 @@ def test_refreshed_tables_are_those_of_a_full_load(spark, sf_small, store, scrat
     assert any(r["added"] and r["unchanged"] for r in store_changes(begun, complete, {}).collect())
     again = store_changes(complete, grown.refresh(whole, whole), {}).collect()
     assert {(r["added"], r["removed"], r["changed"]) for r in again} == {(0, 0, 0)}
+
+
+def test_loads_are_compared_in_their_buckets(spark, store):
+    """Only logs, whose rows aren't told apart by what they are bucketed by, and keys that are NULL are grouped anew."""
+    stored = store.newest()
+    plan = store_changes(stored, stored, {})._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FullOuter") == len(TABLES) - 1
+    joined = stored.table("receipts").hint("merge").join(stored.table("receipts").select("tx_hash"), "tx_hash", "full_outer")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_without_a_key_are_compared_too(spark):
+    old = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, old int")
+    new = spark.createDataFrame([("b", 5), ("c", 6), (None, 7)], "k string, new int")
+    expected = {(1, None), (2, 5), (None, 6), (3, 7)}
+    for bucketed in (True, False):
+        assert {tuple(r) for r in side_by_side(old, new, ["k"], bucketed).collect()} == expected
+
+
+def test_copies_of_a_batch(spark):
+    """Key b landed before the batch, too, and key d only before it."""
+    landed = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2), ("c", 2), ("d", 1), (None, 1), (None, 2)], "about string, day int")
+    batch = landed.where("day = 2 OR about = 'a'")
+    before = landed_before(landed.selectExpr("about AS key"), batch.selectExpr("about AS key"))
+    assert [r["key"] for r in before.collect()] == ["b"]
+    found = copies_of(landed, batch, "about", before).select("about", "day").collect()
+    assert sorted(map(tuple, found)) == [("a", 1), ("b", 1), ("b", 2), ("c", 2), ("c", 2)]
