@@ -123,16 +123,19 @@ class GrowingTables:
         parts = self._parts(name)
         return self._empty(name) if parts is None else parts.drop("part")
 
-    def land(self, name: str, rows: DataFrame) -> None:
-        """Add the rows of an answer whose key hasn't landed yet."""
+    def land(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the rows of an answer whose key hasn't landed yet, and return them."""
         landed = self.read(name)
         new = rows.join(landed.select(*KEYS[name]), KEYS[name], "left_anti").select(*landed.columns)
-        self.replace(name, new)
+        return self.replace(name, new)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the newest part and return it."""
+        """Write ``rows`` as the newest part and return it.
+
+        Most of a table is hashes in hex, which zstd stores in half the room.
+        """
         path = f"{self.folder}/{name}/part={time.time_ns()}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def newest(self, name: str) -> DataFrame | None:
@@ -172,7 +175,13 @@ def _update_retries(tables: GrowingTables, entries: DataFrame, outcome: DataFram
     checked = Lg.replay_retries(earlier, tables.read("blocks"), tables.read("transactions"), tables.read("receipts"), no_blobs)
     remaining = checked.where("remaining").select(*REQUEST)
     failed = outcome.where("NOT landed").select(*REQUEST)
-    tables.replace("retries", remaining.unionByName(failed).distinct())
+    # Every missing number between the lowest and the highest request was asked for, so entries there are among the
+    # failed requests already.  Only the others are compared, since missing numbers may outnumber all that is stored.
+    numbered = F.col("data_type") == Lg.DATA_BLOCK
+    asked = outcome.where(numbered).agg(F.min("block_or_slot").alias("lo"), F.max("block_or_slot").alias("hi")).first()
+    repeated = numbered & (F.col("record_id") == "") & F.col("block_or_slot").between(asked["lo"], asked["hi"])
+    others = remaining.where(~F.coalesce(repeated, F.lit(False))).unionByName(failed.where(~numbered)).distinct()
+    tables.replace("retries", failed.where(numbered).unionByName(others))
 
 
 def _update_ledger(tables: GrowingTables, outcome: DataFrame) -> None:
@@ -209,17 +218,17 @@ def sync_chain(node: Node, tables: GrowingTables, retries: DataFrame | None = No
             ),
         ),
     }
-    requests = []
+    requests, answers = [], []
     for data_type, (missing, ask) in rounds.items():
         # Requests are written before anything lands, since landing changes what is missing.
         asked = tables.replace(f"requests/{data_type}", missing())
         requests.append(asked)
-        for name, rows in ask(asked).items():
-            tables.land(name, rows)
+        # Nothing that is asked for had landed before, so what lands now tells which requests were answered.
+        answers.append([tables.land(name, rows) for name, rows in ask(asked).items()][-1])
     blocks, receipts, states = requests
-    numbers = tables.read("blocks").select(F.col("block_number").alias("block_or_slot")).distinct()
-    hashes = tables.read("receipts").select(F.col("tx_hash").alias("record_id"))
-    pairs = tables.read("account_states").select(F.col("address").alias("record_id"), F.col("block_number").alias("block_or_slot"))
+    numbers = answers[0].select(F.col("block_number").alias("block_or_slot")).distinct()
+    hashes = answers[1].select(F.col("tx_hash").alias("record_id"))
+    pairs = answers[2].select(F.col("address").alias("record_id"), F.col("block_number").alias("block_or_slot"))
     landed = F.lit(True).alias("landed")
     outcome = (
         blocks.join(numbers.select("*", landed), "block_or_slot", "left").select(*REQUEST, "landed")

@@ -9,10 +9,12 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from chainweave.operators import addresses as A
 from chainweave.operators import entities as E
 from chainweave.operators import ledgers as Lg
 from chainweave.operators import reports as R
 from chainweave.operators import topics as Tp
+from chainweave.operators.common import dealt_out
 from chainweave.plans import jobs
 from chainweave.plans.chain import Chain
 
@@ -84,6 +86,23 @@ def test_merged_inputs_are_not_shuffled_again(spark, sf_small):
     assert "input:string" not in headers and "accessList" not in headers, "headers read no payload"
 
 
+def test_hex_text_travels_as_bytes(spark, sf_small):
+    """Made-up spellings, many of them no proper hex, come out of the shuffle as they went in."""
+    texts = ["0xab01", "0xAB01", "0xabc", "0x", "0x0", "", "x", "ab01", "0xzz", "0Xab", "0x00", "\x00", "\x01ab", "0xé1", " 0xab", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, c string")
+    assert [r["c"] for r in dealt_out(rows, "n", ["c"]).orderBy("n").collect()] == texts
+    assert "unhex(substr" in _plan(Chain(spark, sf_small).transactions)
+
+
+def test_emitters_are_shuffled_once(spark):
+    """Made-up receipts; t2 has two emitters, one of them twice, and t4 has no receipt."""
+    receipts = spark.createDataFrame([("t1", 1, "a", "b"), ("t2", 2, "a", None)], "tx_hash string, block_number bigint, from_address string, to_address string")
+    logs = spark.createDataFrame([("t2", "c"), ("t2", "c"), ("t2", "d"), ("t2", None), ("t4", "e")], "tx_hash string, address string")
+    touched = A.touched_by(receipts.hint("merge"), logs)
+    assert sorted(map(tuple, touched.collect())) == [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (2, "d")]
+    assert len(_exchanged_columns(A.touched_by(receipts.hint("merge"), logs))) == 3
+
+
 def test_a_patch_counts_only_its_blocks(spark, sf_small):
     chain = Chain(spark, sf_small)
     ledger = Lg.block_sync_status(chain.blocks, chain.transaction_headers, chain.receipts)

@@ -86,6 +86,18 @@ def test_runs_ask_for_what_is_missing(spark, scratch):
     assert sync_chain(whole, tables).count() == 0
 
 
+def test_failed_requests_are_queued_once(spark, scratch):
+    """Made-up entries: 8 and the receipt fail again, 99 lies beyond the head, and one entry of 8 names a record."""
+    tables = GrowingTables(spark, os.path.join(scratch, "queued-once"))
+    entries = [("block", 8, ""), ("block", 8, ""), ("block", 8, "x"), ("block", 99, ""), ("block", 7, ""), ("receipt", 7, _hash(700))]
+    sync_chain(
+        _node(spark, scratch, "node-3", {7: 1}, [], [], 9), tables,
+        spark.createDataFrame([(i, *e) for i, e in enumerate(entries)], "entry_id bigint, data_type string, block_or_slot bigint, record_id string"),
+    )
+    left = tables.newest("retries")
+    assert sorted(map(tuple, left.collect())) == [("block", 8, ""), ("block", 8, "x"), ("block", 9, ""), ("block", 99, ""), ("receipt", 7, _hash(700))]
+
+
 def test_landing_twice_adds_nothing(spark, scratch):
     tables = GrowingTables(spark, os.path.join(scratch, "landed-twice"))
     states = spark.createDataFrame([(ALICE, 1, "0x0", 1)], "address string, block_number bigint, balance_hex string, tx_count bigint")
