@@ -2,12 +2,17 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from chainweave.llm import repeats
 from chainweave.llm.digests import DigestIndex, distinct_documents
 from chainweave.llm.phrases import remove_repeated_phrases
+from chainweave.llm.rolling import byte_tokens
 from chainweave.llm.shingle_join import Likeness, near_duplicate_groups, one_per_group
 from chainweave.llm.suffixes import remove_repeated_strings
 
@@ -72,6 +77,30 @@ def test_repeated_strings_go(spark, rows):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
 
 
+def test_repeated_strings_run_one_python_step_per_task(spark, rows, capsys):
+    """Each Python step of a task is a process of its own, with its own copy of the data at hand."""
+    remove_repeated_strings(spark.createDataFrame(rows, SCHEMA), 24).explain()
+    steps = re.findall(r"MapInPandas|Exchange|Scan", capsys.readouterr().out)
+    assert steps.count("MapInPandas") >= 4
+    assert ("MapInPandas", "MapInPandas") not in zip(steps, steps[1:])
+
+
+def test_memory_for_windows_does_not_grow_with_the_batch():
+    """Invented texts of 4 MB in one batch."""
+    rng = random.Random(3)
+    texts = [rng.randbytes(1000).hex() for _ in range(2000)]
+    batch = pd.DataFrame({"text": texts, "doc": np.arange(2000), "tie": np.arange(2000)})
+    work = repeats._zone_rows(repeats.Unit(400, 160, byte_tokens), np.zeros(0, np.uint64))
+    tracemalloc.start()
+    try:
+        found = sum(len(x) for x in work(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 2000
+    assert peak < 50e6
+
+
 def _groups_by_all_pairs(rows, words, percent):
     """Per row: doc_id, number of n-grams and the least doc_id reached by links."""
     sets = []
