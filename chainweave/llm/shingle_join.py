@@ -31,8 +31,8 @@ from chainweave.llm.tables import Workspace, read_table
 COUNT_BITS, STRIPS = 23, 256
 SPREAD, MOST = 512, 2**15 - 1
 PARITY_WORDS = SPREAD // 64
-# More rounds and longer leads only save pairs; neither changes a result.
-STAR_ROUNDS, LEAD = 4, 16
+# More leaders and longer leads only save pairs; neither changes a result.
+LEADERS, CLOSEST, LEAD = 128, 4, 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,11 @@ class Likeness:
         """The least intersection of two linked sets of sizes a and b."""
         return F.ceil((a + b) * self.percent / (100 + self.percent) - 1e-9)
 
+    def most_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many n-grams linked sets of sizes a and b may differ at most; less than 0 if their sizes rule a link out."""
+        most = a + b - 2 * -(-(a + b) * self.percent // (100 + self.percent))
+        return np.where(np.minimum(a, b) * 100 >= np.maximum(a, b) * self.percent, most, -1)
+
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct n-grams; a shorter text is one n-gram of its own."""
@@ -173,13 +178,67 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likenes
     return pairs.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long").distinct()
 
 
+def closest_in_group(group: np.ndarray, size: np.ndarray, parity: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of documents of one group (sorted) that may link, a few per document, and which documents led.
+
+    Leaders are compared with their whole group; the next one is the first document that no leader so far surely links with.
+    Every document takes the closest of those it was compared with.
+    """
+    led, met = np.zeros((2, len(group)), bool)
+    rows = np.arange(len(group))
+    found = [np.zeros((3, 0), np.int64)]
+    for _ in range(LEADERS):
+        free = rows[~met[rows]]
+        if not len(free):
+            break
+        groups, first = np.unique(group[free], return_index=True)
+        led[free[first]] = met[free[first]] = True
+        rows = rows[np.isin(group[rows], groups)]
+        leader = free[first][np.searchsorted(groups, group[rows])]
+        apart = np.bitwise_count(parity[rows] ^ parity[leader]).sum(axis=1, dtype=np.int64)
+        most = like.most_apart(size[rows], size[leader])
+        near = (apart <= most) & (rows != leader)
+        pairs = np.stack([rows, leader, apart])[:, near]
+        # Two differences in one cell hide each other, so sets at the limit show this many; with more, a link is doubtful.
+        met[rows[near & (apart <= SPREAD / 2 * (1 - (1 - 2 / SPREAD) ** most))]] = True
+        found += [pairs, pairs[[1, 0, 2]]]
+    pairs = np.concatenate(found, axis=1)
+    pairs = pairs[:, np.lexsort((pairs[2], pairs[0]))]
+    place = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
+    return *pairs[:2, place < CLOSEST], led
+
+
+def _likely(shared: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs of nodes (a, b) that probably link and tie together most of what belongs together, a few per node."""
+    columns = ["gram", "node", "size", *(f"parity_{i}" for i in range(PARITY_WORDS))]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leaders = np.zeros((0, len(columns)), np.int64)
+        for frame in frames:
+            # An n-gram's rows may go on in the next frame, so its leaders do too.
+            rows = np.concatenate([leaders, frame.to_numpy(np.int64)])
+            if not len(rows):
+                continue
+            gram, node, size = rows[:, :3].T
+            group = np.concatenate([[0], np.cumsum(gram[1:] != gram[:-1])])
+            one, two, led = closest_in_group(group, size, rows[:, 3:], like)
+            leaders = rows[led & (group == group[-1])]
+            one, two = node[one], node[two]
+            yield pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)}).drop_duplicates()
+
+    flat = shared.select("gram", "node", F.col("size").cast("long"), *(F.col("parity")[i].alias(f"parity_{i}") for i in range(PARITY_WORDS)))
+    return flat.repartition("gram").sortWithinPartitions("gram", "node").mapInPandas(run, "a long, b long").distinct()
+
+
 def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     """Per row of ``texts`` its key (doc_id, doc, tie), set size and least linked doc_id."""
     work = Workspace(texts.sparkSession, "shingle_join")
     sets = work.keep(_prefixes(texts, like))
-    nodes = sets.filter("rare is not null").groupBy("node").agg(F.min_by(F.struct("size", "spread", "parity"), "size").alias("s"))
-    owners = sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("doc", "tie")).alias("o"))
-    nodes = work.keep(nodes.join(owners, "node").select("node", "s.*", "o.*"))
+    whole = F.when(F.col("rare").isNotNull(), F.col("size"))
+    nodes = sets.filter("node is not null").groupBy("node").agg(
+        F.min_by(F.struct("size", "spread", "parity"), whole).alias("s"), F.min(F.struct("doc", "tie")).alias("o")
+    )
+    nodes = work.keep(nodes.select("node", "s.*", "o.*"))
     in_gram = Window.partitionBy("gram")
     shared = (
         sets.select("node", "size", F.posexplode("rare").alias("at", "gram"))
@@ -189,67 +248,19 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
         .filter("others")
         .drop("others")
     )
-    shared = work.keep(shared)
-
-    def fits(small: Column, large: Column) -> Column:
-        return small * 100 >= large * like.percent
+    shared = work.keep(shared.join(nodes.select("node", "parity"), "node"))
 
     def alike(size_a: Column, size_b: Column, parity_a: Column, parity_b: Column) -> Column:
         """Whether two sets can be linked by their sizes and how their n-grams spread."""
         small, large = F.least(size_a, size_b), F.greatest(size_a, size_b)
-        return fits(small, large) & (differing(parity_a, parity_b) <= small + large - 2 * like.needed(small, large))
-
-    # Each document is first compared with two others: the first in order, and the one with which it shares most.
-    one = F.struct("node", "size")
-    placed = shared.withColumns({"first": F.min(one).over(in_gram), "last": F.max(one).over(in_gram)})
-    placed = placed.withColumn("other", F.when(F.col("first.node") < F.col("node"), F.col("first")).otherwise(F.col("last")))
-    stars = (
-        placed.filter((F.col("other.node") != F.col("node")) & fits(F.least("size", "other.size"), F.greatest("size", "other.size")))
-        .groupBy("node", "other")
-        .agg(F.count("*").alias("grams"))
-        .groupBy("node")
-        .agg(F.min("other").alias("least"), F.max_by("other", F.struct("grams", "other")).alias("closest"))
-        .select("node", F.explode(F.array("least.node", "closest.node")).alias("other"))
-    )
-    stars = stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    groups = components(work.keep(_verified(stars, nodes, texts, like)), work)
-
-    def apart(rows: DataFrame) -> DataFrame:
-        """Of shared n-grams those that documents of different groups share, with all their documents.
-
-        Groups only grow, so the next call can start from what this one leaves.
-        """
-        named = rows.select("gram", "node", "size", "at").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
-        named = named.withColumn("several", several).filter("several").drop("several")
-        return work.keep(named.join(nodes.select("node", "parity"), "node"))
-
-    def joined(links: DataFrame) -> DataFrame:
-        """The groups after adding ``links``."""
-        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), work)
-
-    grouped = apart(shared)
-    for attempt in range(STAR_ROUNDS):
-        # Families of edited copies stay in parts when some are too far from the one they met, so each meets another one.
-        key = F.struct(F.xxhash64(F.lit(attempt), "node").alias("key"), "node", "size", "component", "parity")
-        met = grouped.withColumns({"self": key, "first": F.min(key).over(in_gram)})
-        elsewhere = F.min(F.when(F.col("component") != F.col("first.component"), F.col("self"))).over(in_gram)
-        met = met.withColumn("second", elsewhere)
-        met = met.withColumn("other", F.when(F.col("first.component") != F.col("component"), F.col("first")).otherwise(F.col("second")))
-        pairs = (
-            met.filter(alike(F.col("size"), F.col("other.size"), F.col("parity"), F.col("other.parity")))
-            .groupBy("node", F.col("other.node").alias("other"))
-            .agg(F.count("*").alias("grams"))
-            .groupBy("node")
-            .agg(F.max_by("other", F.struct("grams", "other")).alias("other"))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .distinct()
-        )
-        more = work.keep(_verified(pairs, nodes, texts, like))
-        if more.isEmpty():
-            break
-        groups = joined(more)
-        grouped = apart(grouped)
+        return (small * 100 >= large * like.percent) & (differing(parity_a, parity_b) <= small + large - 2 * like.needed(small, large))
+
+    groups = components(work.keep(_verified(_likely(shared, like), nodes, texts, like)), work)
+
+    # What is left are n-grams that documents of different groups share.
+    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = F.min("component").over(in_gram) < F.max("component").over(in_gram)
+    grouped = work.keep(grouped.withColumn("several", several).filter("several").drop("several"))
 
     # A pair is made at the first n-gram that both have among their first ones, not at each that they share.
     leads = grouped.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("at", "gram"))).alias("lead"))
@@ -270,7 +281,8 @@ def _grouped(texts: DataFrame, like: Likeness) -> DataFrame:
     )
     more = work.keep(_verified(rest, nodes, texts, like))
     if not more.isEmpty():
-        groups = joined(more)
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        groups = components(links, work)
 
     named = sets.select("doc_id", "doc", "tie", "size", "node").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))

@@ -14,6 +14,7 @@ from chainweave.llm.digests import DigestIndex, distinct_documents
 from chainweave.llm.phrases import remove_repeated_phrases
 from chainweave.llm.rolling import byte_tokens
 from chainweave.llm.shingle_join import Likeness, near_duplicate_groups, one_per_group
+from chainweave.llm.tables import Workspace
 from chainweave.llm.suffixes import remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, source string, doc string"
@@ -150,6 +151,26 @@ def test_edited_copies_around_one_passage(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_edited_copies_are_grouped_in_few_steps(spark, monkeypatch):
+    """Each written table costs several shuffles, whatever its size.  The texts are invented: copies with one to six edits each."""
+    rng = random.Random(5)
+    texts = []
+    for size in (90, 150, 210):
+        base = [f"w{rng.randrange(3000)}" for _ in range(size)]
+        for _ in range(60):
+            edited = list(base)
+            for i in rng.sample(range(size), rng.randint(size // 50, size // 35)):
+                edited[i] = f"w{rng.randrange(3000)}"
+            texts.append(" ".join(edited))
+    rows = [(i, text, None, None) for i, text in enumerate(texts)]
+    written = []
+    keep = Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda self, table: written.append(table) or keep(self, table))
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), Likeness(4, 85)).collect()
+    assert sorted(map(tuple, got)) == sorted(_groups_by_all_pairs(rows, 4, 85))
+    assert len(written) <= 16
+
+
 def test_digest_index_keeps_the_first_of_equal_texts(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     index = DigestIndex(spark, "seen_texts_test", 4)
